@@ -54,14 +54,16 @@ def guarded_scan(
     if not path_exists(spark, path):
         raise LayerUnavailable(f"Layer not found: {path}")
     try:
-        df = layer_scan(spark, path, schema, recursive)
-        columns = set(df.columns)
+        # The files' own schema (from a footer), checked before any given
+        # schema is imposed, so that foreign files are not read as NULLs.
+        found = layer_scan(spark, path, None, recursive)
+        columns = set(found.columns)
     except AnalysisException as e:
         raise LayerUnavailable(f"Layer cannot be read: {path}: {e}") from e
     missing = [c for c in required if c not in columns]
     if missing:
         raise LayerUnavailable(f"Layer {path} lacks columns {missing}")
-    return df
+    return found if schema is None else layer_scan(spark, path, schema, recursive)
 
 
 def layer_overwrite(df: DataFrame, path: str, sources: tuple[str, ...] | list[str] = ()) -> None:

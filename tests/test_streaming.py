@@ -52,6 +52,9 @@ def test_restart_neither_loses_nor_repeats(spark, scratch):
     # after writing it: the restart replays it and must not add it twice.
     commits = sorted(glob.glob(f"{checkpoint}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
     os.remove(commits[-1])
+    crc = os.path.join(os.path.dirname(commits[-1]), f".{os.path.basename(commits[-1])}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
     _run(spark, landing, bronze, checkpoint)
     assert bag(bronze_scan(spark, bronze).collect()) == bag(expected)
 
