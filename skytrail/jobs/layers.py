@@ -8,6 +8,7 @@ from skytrail import operators as ops
 from skytrail.jobs.sql import GOLD_FROM_SILVER, SILVER_FROM_BRONZE
 from skytrail.jobs.tables import BRONZE_TABLE, bronze, table_path
 from skytrail.plans import layers
+from skytrail.schema import SUMMARY_SCHEMA
 from skytrail.sources.jdbc import jdbc_read
 from skytrail.workspace import fresh_folder
 
@@ -76,7 +77,7 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     layers.refresh_layers(spark, table_path(source_dir, BRONZE_TABLE), f"{ws}/silver", gold_path)
     url, table, props = serving_target(spark)
     layers.publish_gold(spark, gold_path, url, table, props)
-    return jdbc_read(spark, url, table, props)
+    return jdbc_read(spark, url, table, props, SUMMARY_SCHEMA)
 
 
 PUBLISHED_GOLD_ROWS_SQL = GOLD_ROWS_SQL
