@@ -1,6 +1,7 @@
 """Column expressions. All of them stay inside Spark's own expressions, so
 they run in generated code next to the scan, in batch and streaming plans."""
 
+from skytrail.functions.aggregates import last_position, last_seen, max_altitude, mean_speed, sightings
 from skytrail.functions.codec import decode_payload, encode_json, parse_json, stamp_time
 from skytrail.functions.numbers import exact_mean, exact_mean_sql, parse_number, round_measure
 from skytrail.functions.text import normalize_callsign
@@ -10,9 +11,14 @@ __all__ = [
     "encode_json",
     "exact_mean",
     "exact_mean_sql",
+    "last_position",
+    "last_seen",
+    "max_altitude",
+    "mean_speed",
     "normalize_callsign",
     "parse_json",
     "parse_number",
     "round_measure",
+    "sightings",
     "stamp_time",
 ]

@@ -84,8 +84,10 @@ PUBLISHED_GOLD_ROWS_SQL = GOLD_ROWS_SQL
 
 
 def latest_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 10 newest Silver rows, newest first, ties by aircraft."""
-    return ops.latest_silver(ops.clean_observations(bronze(spark, source_dir)), 10)
+    """The 10 newest Silver rows, newest first, ties by aircraft. Only rows as
+    new as the tenth newest key reach the dedup shuffle."""
+    usable = ops.filter_airborne(ops.drop_incomplete(bronze(spark, source_dir)))
+    return ops.latest_silver(ops.dedup_observations(ops.top_candidates(usable, 10, "observed_at")), 10)
 
 
 NEWEST_SILVER_ROWS_SQL = (

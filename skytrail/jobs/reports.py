@@ -28,8 +28,11 @@ GROUP BY country ORDER BY observations DESC, country ASC NULLS LAST LIMIT 5
 
 def highest_observations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report 2: callsign, country, altitude and speed of the five highest
-    clean observations."""
-    return reports.highest_observations(_silver(spark, source_dir), 5)
+    clean observations. Only Silver rows that can rank are built: rows below
+    the altitude threshold of the highest keys never reach the dedup shuffle."""
+    usable = ops.filter_airborne(ops.drop_incomplete(bronze(spark, source_dir)))
+    silver_top = ops.dedup_observations(ops.top_candidates(usable, 5, "altitude_m"))
+    return reports.highest_observations(silver_top, 5)
 
 
 HIGHEST_OBSERVATIONS_SQL = f"""

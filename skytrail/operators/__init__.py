@@ -22,6 +22,7 @@ from skytrail.operators.counts import (
     row_count,
     top_n,
 )
+from skytrail.operators.pruning import top_candidates
 from skytrail.operators.shaping import (
     explode_states,
     flatten_struct,
@@ -56,5 +57,6 @@ __all__ = [
     "row_count",
     "select_columns",
     "snapshots_to_observations",
+    "top_candidates",
     "top_n",
 ]
