@@ -74,3 +74,27 @@ SELECT raw_rows, kept_rows, raw_rows - kept_rows AS discarded_rows
 FROM (SELECT count(*) AS raw_rows FROM bronze_positions) b,
      (SELECT count(*) AS kept_rows FROM silver) s
 """
+
+
+def discard_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze rows dropped by the Silver rebuild, per cause (incomplete,
+    grounded, duplicate), beside the kept and raw counts."""
+    return ops.discard_causes(bronze(spark, source_dir))
+
+
+DISCARD_CAUSES_SQL = f"""
+WITH flagged AS (
+  SELECT aircraft_id, observed_at,
+         CASE WHEN NOT ({USABLE_ROWS_PREDICATE}) OR latitude IS NULL OR longitude IS NULL
+                   OR altitude_m IS NULL OR speed_ms IS NULL THEN 0
+              WHEN NOT ({AIRBORNE_PREDICATE}) THEN 1 ELSE 2 END AS cause
+  FROM bronze_positions
+), usable_keys AS (
+  SELECT count(*) AS rows_in_key FROM flagged WHERE cause = 2 GROUP BY aircraft_id, observed_at
+)
+SELECT (SELECT count(*) FROM flagged) AS raw_rows,
+       (SELECT count(*) FROM flagged WHERE cause = 0) AS incomplete_rows,
+       (SELECT count(*) FROM flagged WHERE cause = 1) AS grounded_rows,
+       (SELECT coalesce(sum(rows_in_key - 1), 0) FROM usable_keys) AS duplicate_rows,
+       (SELECT count(*) FROM usable_keys) AS kept_rows
+"""

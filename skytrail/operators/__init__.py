@@ -15,6 +15,7 @@ from skytrail.operators.counts import (
     country_speed,
     country_traffic,
     discard_audit,
+    discard_causes,
     filter_groups,
     latest_bronze,
     latest_silver,
@@ -41,6 +42,7 @@ __all__ = [
     "country_traffic",
     "dedup_observations",
     "discard_audit",
+    "discard_causes",
     "drop_incomplete",
     "explode_states",
     "filter_airborne",

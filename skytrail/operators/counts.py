@@ -36,6 +36,33 @@ def discard_audit(bronze: DataFrame, keys: tuple[str, ...] | list[str] = SILVER_
     )
 
 
+def discard_causes(bronze: DataFrame, keys: tuple[str, ...] | list[str] = SILVER_KEY) -> DataFrame:
+    """Bronze rows by what the Silver rebuild does with them, in one job.
+
+    ``incomplete_rows`` lack a measure or hold NaN; ``grounded_rows`` are
+    complete but not above zero altitude and speed; ``duplicate_rows`` are
+    usable rows that lose to another reading of the same aircraft and second;
+    ``kept_rows`` are the Silver rows. The four add up to ``raw_rows``.
+    Unusable rows collapse into two groups folded map-side, so only usable
+    keys cross the shuffle.
+    """
+    complete = is_complete()
+    usable = complete & is_airborne()
+    cause = F.when(~complete, F.lit(0)).when(~usable, F.lit(1)).otherwise(F.lit(2))
+    per_key = bronze.groupBy(
+        *[F.when(usable, F.col(k)).alias(k) for k in keys], cause.alias("_cause")
+    ).agg(F.count(F.lit(1)).alias("_rows"))
+    c, n = F.col("_cause"), F.col("_rows")
+    totals = per_key.agg(
+        F.coalesce(F.sum(n), F.lit(0)).alias("raw_rows"),
+        F.coalesce(F.sum(F.when(c == 0, n)), F.lit(0)).alias("incomplete_rows"),
+        F.coalesce(F.sum(F.when(c == 1, n)), F.lit(0)).alias("grounded_rows"),
+        F.coalesce(F.sum(F.when(c == 2, n - 1)), F.lit(0)).alias("duplicate_rows"),
+        F.count_if(c == 2).alias("kept_rows"),
+    )
+    return totals
+
+
 def country_traffic(silver: DataFrame, country: str = "country") -> DataFrame:
     """Observations per country (rows, not distinct aircraft); NULL is a group."""
     return silver.groupBy(country).agg(F.count(F.lit(1)).alias("observations"))

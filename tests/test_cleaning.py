@@ -68,6 +68,14 @@ def test_discard_audit(spark):
     assert (empty.raw_rows, empty.kept_rows, empty.discarded_rows) == (0, 0, 0)
 
 
+def test_discard_causes_add_up(spark):
+    (row,) = ops.discard_causes(edge_bronze(spark)).collect()
+    # incomplete: NULL longitude, NaN altitude, the NULL row; grounded: 0 and
+    # -15 altitude, zero speed; duplicates: the exact repeat and the NULL-id twin.
+    assert row.asDict() == {"raw_rows": 15, "incomplete_rows": 3, "grounded_rows": 3,
+                            "duplicate_rows": 2, "kept_rows": 7}
+
+
 def test_filters_keep_repeats_and_extremes(spark):
     rows = EDGE_ROWS + [
         ("z", "Z", "X", 1.0, 1.0, 1e12, float("inf"), 5),

@@ -19,6 +19,7 @@ CASES = [
     (jb.filter_bbox, jb.CORRIDOR_ROWS_SQL),
     (jb.inspect_bronze, jb.NEWEST_BRONZE_ROWS_SQL),
     (jb.discard_audit, jb.DISCARD_COUNTS_SQL),
+    (jb.discard_causes, jb.DISCARD_CAUSES_SQL),
     (jl.build_silver, jl.SILVER_ROWS_SQL),
     (jl.build_gold, jl.GOLD_ROWS_SQL),
     (jl.refresh_layers, jl.GOLD_ROWS_SQL),
