@@ -9,19 +9,30 @@ from skytrail.jobs.tables import MESSAGES_TABLE, SNAPSHOTS_TABLE, table_file
 from skytrail.plans import chains, ingest
 from skytrail.sources.layers import bronze_scan
 from skytrail.sources.snapshots import snapshot_scan, snapshot_stream
-from skytrail.sources.topic import landed_topic_scan, landed_topic_stream
+from skytrail.sources.topic import POSITION_TOPIC, landed_topic_scan, landed_topic_stream
 from skytrail.streaming import micro_batch_run
 from skytrail.workspace import fresh_folder
 
 
+# Kafka brokers and topic for published messages, from the session
+# configuration; without brokers, messages are landed as record files.
+TOPIC_SERVERS_KEY = "spark.skytrail.topic.servers"
+TOPIC_NAME_KEY = "spark.skytrail.topic.name"
+
+
 def snapshots_to_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decode every landed snapshot into observation rows and publish one
-    message per row (landed as topic records in a fresh folder when no broker
-    is configured); returns the rows."""
+    message per row: to Kafka when the session names brokers, otherwise as
+    landed topic records in a fresh folder. Returns the rows."""
     ws = fresh_folder(spark, "snapshots_to_messages")
     snapshots = snapshot_scan(spark, source_dir, glob=table_file(SNAPSHOTS_TABLE))
     observations = ingest.snapshots_to_messages(snapshots)
-    ingest.publish_observations(observations, landing_path=f"{ws}/topic")
+    ingest.publish_observations(
+        observations,
+        servers=spark.conf.get(TOPIC_SERVERS_KEY, None),
+        topic=spark.conf.get(TOPIC_NAME_KEY, POSITION_TOPIC),
+        landing_path=f"{ws}/topic",
+    )
     return observations
 
 

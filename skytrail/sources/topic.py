@@ -101,12 +101,24 @@ def landed_topic_scan(spark: SparkSession, path: str, glob: str | None = None) -
 
 
 def landed_topic_stream(
-    spark: SparkSession, path: str, glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    starting_timestamp: str | None = None,
 ) -> DataFrame:
-    """Newly landed topic record files in the folder ``path`` as a stream."""
+    """Newly landed topic record files in the folder ``path`` as a stream.
+
+    ``starting_timestamp`` (ISO text, UTC) skips records created before it,
+    the file counterpart of a Kafka start position; by default every landed
+    record is read. A checkpoint, once written, decides which files are new.
+    """
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    records = reader.parquet(path)
+    if starting_timestamp:
+        records = records.where(F.col("timestamp") >= F.to_timestamp(F.lit(starting_timestamp)))
+    return records
