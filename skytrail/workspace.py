@@ -21,8 +21,9 @@ class WorkspaceNotConfigured(RuntimeError):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` in this session."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    """The shared folder named by ``spark.checkpoint.dir`` in this session, or
+    else the checkpoint folder set on its SparkContext."""
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise WorkspaceNotConfigured(
             f"Set {CHECKPOINT_DIR_KEY} to a folder shared by the cluster; "
