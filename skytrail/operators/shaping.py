@@ -88,5 +88,5 @@ def messages_to_observations(records: DataFrame, value: str = "value") -> DataFr
     schema; malformed payloads become rows of NULLs rather than errors. Only
     the payload column is read, so record keys, offsets and times are pruned.
     """
-    parsed = records.select(parse_json(decode_payload(value), MESSAGE_SCHEMA).alias("m"))
-    return parsed.select(*[F.col(f"m.{wire}").alias(name) for wire, name in MESSAGE_FIELDS])
+    parsed = records.select(parse_json(decode_payload(value), MESSAGE_SCHEMA).alias("message"))
+    return select_columns(flatten_struct(parsed, "message"), dict(MESSAGE_FIELDS))
