@@ -1,4 +1,4 @@
-"""Reference SQL shared by the jobs' checks (DuckDB dialect).
+"""SQL pieces stating the jobs' results for tests (DuckDB dialect).
 
 Silver stated declaratively: usable rows, then the greatest per aircraft and
 second. ``{mean}`` expands to an exact two-place mean of ``speed_ms`` for

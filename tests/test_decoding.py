@@ -54,7 +54,7 @@ _FIELDS = [("id_vuelo", str), ("callsign", str), ("pais", str), ("longitud", flo
 _SPECIAL = {"NaN": math.nan, "Infinity": math.inf, "-Infinity": -math.inf}
 
 
-def reference_parse(value):
+def plain_python_parse(value):
     """Plain-Python statement of the message rules, one record at a time."""
     empty = (None,) * 8
     if value is None:
@@ -106,7 +106,7 @@ MESSAGE_CASES = [
 def test_message_rules(spark):
     records = spark.createDataFrame([(v,) for v in MESSAGE_CASES], "value binary")
     got = ops.messages_to_observations(records).collect()
-    assert bag(got) == bag(reference_parse(v) for v in MESSAGE_CASES)
+    assert bag(got) == bag(plain_python_parse(v) for v in MESSAGE_CASES)
 
 
 def test_messages_match_reference_on_landed_topic(spark, data_dir):
@@ -117,7 +117,7 @@ def test_messages_match_reference_on_landed_topic(spark, data_dir):
         records = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path)
         got = ops.messages_to_observations(records).collect()
         values = [r.value for r in records.select("value").collect()]
-        assert bag(got) == bag(reference_parse(v) for v in values), folder
+        assert bag(got) == bag(plain_python_parse(v) for v in values), folder
 
 
 def test_records_are_keyless_json(spark):

@@ -1,4 +1,4 @@
-"""Every job against its reference SQL, run by DuckDB over the same tables."""
+"""Every job against the SQL stating its result, run by DuckDB over the same tables."""
 
 import os
 
@@ -46,7 +46,7 @@ def _duck(folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_job_matches_its_sql(spark, data_dir, folder, job, sql):
     path = f"{data_dir}/{folder}"
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} tables")
