@@ -105,13 +105,14 @@ def landed_topic_stream(
     path: str,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    starting_timestamp: str | None = None,
+    starting_timestamp_ms: int | None = None,
 ) -> DataFrame:
     """Newly landed topic record files in the folder ``path`` as a stream.
 
-    ``starting_timestamp`` (ISO text, UTC) skips records created before it,
-    the file counterpart of a Kafka start position; by default every landed
-    record is read. A checkpoint, once written, decides which files are new.
+    ``starting_timestamp_ms`` (epoch milliseconds) skips records created
+    before it, the file counterpart of a Kafka start position; by default
+    every landed record is read. A checkpoint, once written, decides which
+    files are new.
     """
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
     if glob:
@@ -119,6 +120,6 @@ def landed_topic_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     records = reader.parquet(path)
-    if starting_timestamp:
-        records = records.where(F.col("timestamp") >= F.to_timestamp(F.lit(starting_timestamp)))
+    if starting_timestamp_ms is not None:
+        records = records.where(F.col("timestamp") >= F.timestamp_millis(F.lit(int(starting_timestamp_ms))))
     return records

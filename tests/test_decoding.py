@@ -109,7 +109,7 @@ def test_message_rules(spark):
     assert bag(got) == bag(plain_python_parse(v) for v in MESSAGE_CASES)
 
 
-def test_messages_match_reference_on_landed_topic(spark, data_dir):
+def test_messages_match_plain_python_on_landed_topic(spark, data_dir):
     for folder in ["sf0.01", "odd"]:
         path = f"{data_dir}/{folder}/position_messages.parquet"
         if not os.path.exists(path):

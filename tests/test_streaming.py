@@ -91,9 +91,11 @@ def test_landed_stream_start_position(spark, scratch):
     import datetime
 
     landing = f"{scratch}/landing"
-    rows = [(None, b'{"id_vuelo": "old"}', "positions.raw", 0, 0, datetime.datetime(2026, 11, 2, 0, 0), 0),
-            (None, b'{"id_vuelo": "new"}', "positions.raw", 0, 1, datetime.datetime(2026, 11, 3, 0, 0), 0)]
+    utc = datetime.timezone.utc
+    rows = [(None, b'{"id_vuelo": "old"}', "positions.raw", 0, 0, datetime.datetime(2026, 11, 2, 0, 0, tzinfo=utc), 0),
+            (None, b'{"id_vuelo": "new"}', "positions.raw", 0, 1, datetime.datetime(2026, 11, 3, 0, 0, tzinfo=utc), 0)]
     spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).write.parquet(landing)
-    stream = landed_topic_stream(spark, landing, starting_timestamp="2026-11-02 12:00:00")
+    # 2026-11-02 12:00:00 UTC
+    stream = landed_topic_stream(spark, landing, starting_timestamp_ms=1793620800000)
     micro_batch_run(ingest_bronze(stream, f"{scratch}/bronze", f"{scratch}/ck", trigger="available_now"))
     assert [r.aircraft_id for r in bronze_scan(spark, f"{scratch}/bronze").collect()] == ["new"]
