@@ -99,3 +99,23 @@ def test_landed_stream_start_position(spark, scratch):
     stream = landed_topic_stream(spark, landing, starting_timestamp_ms=1793620800000)
     micro_batch_run(ingest_bronze(stream, f"{scratch}/bronze", f"{scratch}/ck", trigger="available_now"))
     assert [r.aircraft_id for r in bronze_scan(spark, f"{scratch}/bronze").collect()] == ["new"]
+
+
+def test_two_streams_share_bronze(spark, scratch):
+    """A topic stream and a snapshot stream append to one Bronze folder with
+    their own checkpoints; neither hides or skips the other's batches."""
+    landing, staging = f"{scratch}/landing", f"{scratch}/staging"
+    os.makedirs(landing)
+    records = _records(spark, ["t1", "t2"], 0)
+    _land(records, staging, "records")
+    os.rename(f"{staging}/records.parquet", f"{landing}/records.parquet")
+    snaps_dir = f"{scratch}/snapshots"
+    vec = ["s1", "S1", "Chile", "1", "2", "-70.5", "-33.25", "9000", "false", "120.5"]
+    snaps = spark.createDataFrame([(1, 500, [vec])], SNAPSHOT_SCHEMA)
+    snaps.write.parquet(snaps_dir)
+    bronze = f"{scratch}/bronze"
+    _run(spark, landing, bronze, f"{scratch}/ck-topic")
+    micro_batch_run(snapshot_stream_to_bronze(snapshot_stream(spark, snaps_dir), bronze, f"{scratch}/ck-snap",
+                                              trigger="available_now"))
+    expected = ops.messages_to_observations(records).collect() + ops.snapshots_to_observations(snaps).collect()
+    assert bag(bronze_scan(spark, bronze).collect()) == bag(expected)
