@@ -83,12 +83,11 @@ def dedup_observations(
     Written as ``row_number() == 1`` so that Catalyst plans a partial
     ``WindowGroupLimit`` before the shuffle: each map task keeps one row per
     key, so a key holding a large share of the rows never reaches one reduce
-    task whole. The window is partitioned by a 64-bit hash of the key ahead of
-    the key itself (the same groups): the sort then compares a long prefix
-    instead of ids that share long leading text. The result does not depend
-    on input order or partitioning.
+    task whole. The reduce side leaves rows sorted by aircraft and time, so a
+    written Silver compresses well and its row groups carry narrow id ranges.
+    The result does not depend on input order or partitioning.
     """
-    w = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return df.withColumn("_survivor", F.row_number().over(w)).where("_survivor = 1").drop("_survivor")
 
 
