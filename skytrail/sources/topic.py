@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytrail.functions import encode_json
+from skytrail.sources.layers import LAYER_COMPRESSION
 from skytrail.schema import TOPIC_RECORD_SCHEMA
 
 POSITION_TOPIC = "positions.raw"
@@ -88,7 +89,7 @@ def land_records(records: DataFrame, path: str, topic: str = POSITION_TOPIC) ->
         ]
     )
     target = f"{path.rstrip('/')}/records-{uuid.uuid4().hex[:16]}"
-    landed.write.mode("errorifexists").parquet(target)
+    landed.write.mode("errorifexists").option("compression", LAYER_COMPRESSION).parquet(target)
     return target
 
 

@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from skytrail.sources.layers import LAYER_COMPRESSION
 from skytrail.workspace import write_committed
 
 
@@ -27,7 +28,9 @@ def _stream_tag(checkpoint: str) -> str:
     return "stream-" + hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
-def batch_folder_writer(path: str, checkpoint: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
+def batch_folder_writer(
+    path: str, checkpoint: str, fmt: str = "parquet", compression: str | None = LAYER_COMPRESSION
+) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing batch ``n`` to ``path/<stream>-<n>``."""
     tag = _stream_tag(checkpoint)
     root = path.rstrip("/")
@@ -37,7 +40,10 @@ def batch_folder_writer(path: str, checkpoint: str, fmt: str = "parquet") -> Cal
         spark = batch.sparkSession
         if write_committed(spark, target):
             return
-        batch.write.mode("overwrite").format(fmt).save(target)
+        writer = batch.write.mode("overwrite").format(fmt)
+        if compression:
+            writer = writer.option("compression", compression)
+        writer.save(target)
 
     return write
 
