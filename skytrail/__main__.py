@@ -58,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     pub.add_argument("--user")
     pub.add_argument("--password")
     pub.add_argument("--driver")
-    pub.add_argument("--partitions", type=int, help="concurrent connections")
+    pub.add_argument("--partitions", type=int, default=8, help="concurrent connections")
 
     ins = sub.add_parser("inspect", help="Bronze row count and newest rows")
     ins.add_argument("--bronze", required=True)
