@@ -16,3 +16,26 @@ def test_refresh_and_report_commands(spark, scratch, capsys):
     run(_parser().parse_args(["inspect", "--bronze", bronze, "--rows", "3"]), spark)
     assert "Bronze rows: 15" in capsys.readouterr().out
     assert isinstance(args, argparse.Namespace)
+
+
+def test_backfill_and_publish_commands(spark, scratch, capsys):
+    import uuid
+
+    from skytrail.schema import SUMMARY_SCHEMA, TOPIC_RECORD_SCHEMA
+    from skytrail.sources import bronze_scan, jdbc_read
+
+    landed = f"{scratch}/landed"
+    record = (None, b'{"id_vuelo": "a", "latitud": 1.0, "longitud": 2.0, "altitud": 3.0, "velocidad": 4.5, '
+                    b'"timestamp": 10}', "positions.raw", 0, 0, None, 0)
+    spark.createDataFrame([record, record], TOPIC_RECORD_SCHEMA).write.parquet(landed)
+    bronze = f"{scratch}/bronze"
+    run(_parser().parse_args(["backfill", "--landed", landed, "--bronze", bronze]), spark)
+    assert bronze_scan(spark, bronze).count() == 2
+    run(_parser().parse_args(["refresh", "--bronze", bronze, "--silver", f"{scratch}/silver",
+                              "--gold", f"{scratch}/gold"]), spark)
+    url = f"jdbc:derby:memory:cli_{uuid.uuid4().hex[:8]};create=true"
+    capsys.readouterr()
+    run(_parser().parse_args(["publish", "--gold", f"{scratch}/gold", "--url", url, "--table", "flight_summary"]), spark)
+    assert capsys.readouterr().out.strip() == "1"
+    (row,) = jdbc_read(spark, url, "flight_summary", schema=SUMMARY_SCHEMA).collect()
+    assert (row.aircraft_id, row.sightings, row.avg_speed_ms) == ("a", 1, 4.5)
