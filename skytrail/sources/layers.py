@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytrail.schema import OBSERVATION_SCHEMA
@@ -54,16 +55,21 @@ def guarded_scan(
     if not path_exists(spark, path):
         raise LayerUnavailable(f"Layer not found: {path}")
     try:
-        # The files' own schema (from a footer), checked before any given
-        # schema is imposed, so that foreign files are not read as NULLs.
+        # The files' own schema (from a footer) is checked before the given
+        # schema is imposed, so that foreign files are not read as NULLs. The
+        # same relation is kept, so the layer is listed once.
         found = layer_scan(spark, path, None, recursive)
         columns = set(found.columns)
     except AnalysisException as e:
         raise LayerUnavailable(f"Layer cannot be read: {path}: {e}") from e
     missing = [c for c in required if c not in columns]
+    if schema is not None:
+        missing += [f.name for f in schema.fields if f.name not in columns and f.name not in missing]
     if missing:
         raise LayerUnavailable(f"Layer {path} lacks columns {missing}")
-    return found if schema is None else layer_scan(spark, path, schema, recursive)
+    if schema is None:
+        return found
+    return found.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 # Parquet codec of the layers: zstd keeps Silver about a quarter smaller than
