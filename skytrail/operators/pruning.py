@@ -31,10 +31,11 @@ def top_candidates(
     or above a threshold, a superset of any top ``n`` that orders first by
     ``by`` descending. The threshold is the ``n``-th greatest per-key maximum
     of ``by`` among the ``sample_rows`` highest rows (a per-partition top-k,
-    merged once); when those rows hold fewer than ``n`` keys, nothing is
-    pruned. It is evaluated as a scalar subquery before the main scan.
+    merged once, so the merge task receives ``sample_rows`` rows per input
+    split); when those rows hold fewer than ``n`` keys, nothing is pruned. It
+    is evaluated as a scalar subquery before the main scan.
     """
-    m = sample_rows or max(64, 8 * n)
+    m = sample_rows or 2 * n + 8
     value = F.col(by)
     highest = usable.where(value.isNotNull()).select(*keys, by).orderBy(value.desc()).limit(m)
     per_key = highest.groupBy(*keys).agg(F.max(by).alias("_v"))
