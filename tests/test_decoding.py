@@ -132,3 +132,19 @@ def test_records_are_keyless_json(spark):
     assert list(doc) == ["id_vuelo", "callsign", "pais", "longitud", "latitud", "altitud", "velocidad", "timestamp"]
     assert re.fullmatch(r"\{.*\}", rec.value.decode("utf-8"))
     assert F is not None
+
+
+def test_published_messages_round_trip(spark, data_dir, scratch):
+    from skytrail.plans.ingest import publish_observations
+    from skytrail.sources import landed_topic_scan
+
+    for folder in ["sf0.01", "odd"]:
+        path = f"{data_dir}/{folder}"
+        if not os.path.isdir(path):
+            continue
+        snapshots = snapshot_scan(spark, path, glob="state_snapshots.parquet")
+        observations = ops.snapshots_to_observations(snapshots)
+        landed = publish_observations(observations, landing_path=f"{scratch}/{folder}")
+        records = landed_topic_scan(spark, landed)
+        assert records.where("key IS NOT NULL OR topic <> 'positions.raw'").count() == 0
+        assert bag(ops.messages_to_observations(records).collect()) == bag(observations.collect())
