@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytrail.jobs.sql import AIRBORNE_PREDICATE, GOLD_FROM_SILVER, USABLE_ROWS_PREDICATE
 from skytrail.jobs.tables import MESSAGES_TABLE, SNAPSHOTS_TABLE, table_file
+from skytrail.operators import late_arrivals as late_arrival_counts
 from skytrail.plans import chains, ingest
 from skytrail.sources.layers import bronze_scan
 from skytrail.sources.snapshots import snapshot_scan, snapshot_stream
@@ -130,3 +131,11 @@ def messages_to_gold(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, stream, f"{ws}/bronze", f"{ws}/checkpoints/bronze", f"{ws}/silver", f"{ws}/gold"
     )
     return gold
+
+
+def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per hour of record time: landed topic records, those with an
+    observation time, those more than five minutes behind it, and the
+    largest lag in seconds."""
+    records = landed_topic_scan(spark, source_dir, glob=table_file(MESSAGES_TABLE))
+    return late_arrival_counts(records, limit_s=300, bucket_s=3600)

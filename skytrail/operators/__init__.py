@@ -2,6 +2,7 @@
 names and thresholds as parameters, and the stateless ones work on batch and
 streaming DataFrames alike."""
 
+from skytrail.operators.arrivals import late_arrivals
 from skytrail.operators.cleaning import (
     clean_observations,
     dedup_observations,
@@ -51,6 +52,7 @@ __all__ = [
     "flatten_struct",
     "is_airborne",
     "is_complete",
+    "late_arrivals",
     "latest_bronze",
     "latest_silver",
     "messages_to_observations",

@@ -148,3 +148,25 @@ def test_published_messages_round_trip(spark, data_dir, scratch):
         records = landed_topic_scan(spark, landed)
         assert records.where("key IS NOT NULL OR topic <> 'positions.raw'").count() == 0
         assert bag(ops.messages_to_observations(records).collect()) == bag(observations.collect())
+
+
+def test_late_arrivals_match_plain_python(spark, data_dir):
+    from collections import defaultdict
+
+    for folder in ["sf0.01", "odd"]:
+        path = f"{data_dir}/{folder}/position_messages.parquet"
+        if not os.path.exists(path):
+            continue
+        records = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path)
+        got = ops.late_arrivals(records, limit_s=300).collect()
+        buckets = defaultdict(lambda: [0, 0, 0, None])
+        for r in records.select("value", F.unix_seconds("timestamp").alias("t")).collect():
+            b = buckets[r.t // 3600 * 3600]
+            b[0] += 1
+            observed = plain_python_parse(r.value)[7]
+            if observed is not None:
+                b[1] += 1
+                lag = r.t - observed
+                b[2] += lag > 300
+                b[3] = lag if b[3] is None else max(b[3], lag)
+        assert bag(got) == bag((k, *v) for k, v in buckets.items()), folder
