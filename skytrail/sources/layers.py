@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytrail.schema import OBSERVATION_SCHEMA
-from skytrail.workspace import path_exists, qualified
+from skytrail.workspace import normalized
 
 
 class LayerUnavailable(RuntimeError):
@@ -52,8 +52,6 @@ def guarded_scan(
     required column, so that a missing layer is never taken for an empty one
     by a later overwrite.
     """
-    if not path_exists(spark, path):
-        raise LayerUnavailable(f"Layer not found: {path}")
     try:
         # The files' own schema (from a footer) is checked before the given
         # schema is imposed, so that foreign files are not read as NULLs. The
@@ -61,6 +59,8 @@ def guarded_scan(
         found = layer_scan(spark, path, None, recursive)
         columns = set(found.columns)
     except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            raise LayerUnavailable(f"Layer not found: {path}") from e
         raise LayerUnavailable(f"Layer cannot be read: {path}: {e}") from e
     missing = [c for c in required if c not in columns]
     if schema is not None:
@@ -97,10 +97,9 @@ def layer_overwrite(
     not atomic: readers should not read the layer while it is rewritten.
     ``compression=None`` uses the session's Parquet codec.
     """
-    spark = df.sparkSession
-    target = qualified(spark, path)
+    target = normalized(path)
     for src in sources:
-        s = qualified(spark, src)
+        s = normalized(src)
         if target == s or s.startswith(target + "/") or target.startswith(s + "/"):
             raise ValueError(f"Refusing to overwrite {path}: the job reads from {src}")
     _writer(df, compression).mode("overwrite").parquet(path)

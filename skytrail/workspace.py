@@ -1,4 +1,4 @@
-"""Shared folders and small file-system checks through Hadoop's FileSystem.
+"""Shared folders and small file-system checks through Spark's own readers.
 
 Jobs that write layers on the way to a result keep them under the session's
 ``spark.checkpoint.dir``: on a cluster that setting names a folder every
@@ -9,8 +9,10 @@ stream's checkpoint always travels with its own output.
 
 from __future__ import annotations
 
+import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -23,7 +25,12 @@ class WorkspaceNotConfigured(RuntimeError):
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` in this session, or
     else the checkpoint folder set on its SparkContext."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None  # a remote session has no SparkContext to ask
     if not root:
         raise WorkspaceNotConfigured(
             f"Set {CHECKPOINT_DIR_KEY} to a folder shared by the cluster; "
@@ -37,16 +44,16 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/skytrail/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
-    return bool(fs.exists(hpath))
+    """Whether a file or folder exists, through Spark's own file listing (no
+    job runs; any file system Spark reads works, over Spark Connect too)."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return False
+        raise
+    return True
 
 
 def write_committed(spark: SparkSession, path: str) -> bool:
@@ -54,7 +61,14 @@ def write_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """Fully qualified form of a path, to compare two paths reliably."""
-    fs, hpath = _fs_and_path(spark, path)
-    return str(fs.makeQualified(hpath).toString()).rstrip("/")
+def normalized(path: str) -> str:
+    """A path in one spelling, to compare two paths: no trailing slash, local
+    paths absolute and without the ``file:`` scheme."""
+    p = path.rstrip("/")
+    for scheme in ("file://", "file:"):
+        if p.startswith(scheme):
+            p = p[len(scheme):]
+            break
+    if "://" not in p:
+        p = os.path.normpath(os.path.abspath(p))
+    return p
