@@ -39,3 +39,21 @@ def test_backfill_and_publish_commands(spark, scratch, capsys):
     assert capsys.readouterr().out.strip() == "1"
     (row,) = jdbc_read(spark, url, "flight_summary", schema=SUMMARY_SCHEMA).collect()
     assert (row.aircraft_id, row.sightings, row.avg_speed_ms) == ("a", 1, 4.5)
+
+
+def test_stream_commands_run_once(spark, scratch):
+    from skytrail.schema import SNAPSHOT_SCHEMA, TOPIC_RECORD_SCHEMA
+    from skytrail.sources import bronze_scan
+
+    landed = f"{scratch}/records"
+    record = (None, b'{"id_vuelo": "r1", "timestamp": 5}', "positions.raw", 0, 0, None, 0)
+    spark.createDataFrame([record], TOPIC_RECORD_SCHEMA).write.parquet(landed)
+    snaps = f"{scratch}/snapshots"
+    vec = ["s1", "S1", "Chile", "1", "2", "-70.5", "-33.25", "9000", "false", "120.5"]
+    spark.createDataFrame([(1, 500, [vec])], SNAPSHOT_SCHEMA).write.parquet(snaps)
+    bronze = f"{scratch}/bronze"
+    run(_parser().parse_args(["ingest", "--landed", landed, "--bronze", bronze,
+                              "--checkpoint", f"{scratch}/ck1", "--once"]), spark)
+    run(_parser().parse_args(["snapshots", "--landed", snaps, "--bronze", bronze,
+                              "--checkpoint", f"{scratch}/ck2", "--once"]), spark)
+    assert sorted(r.aircraft_id for r in bronze_scan(spark, bronze).collect()) == ["r1", "s1"]
