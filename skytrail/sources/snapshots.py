@@ -8,7 +8,7 @@ from skytrail.schema import SNAPSHOT_SCHEMA
 
 
 def _reader(reader, glob: str | None, fmt: str):
-    reader = reader.schema(SNAPSHOT_SCHEMA).format(fmt)
+    reader = reader.schema(SNAPSHOT_SCHEMA).format(fmt).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader
@@ -30,7 +30,8 @@ def snapshot_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Newly landed snapshot files under the folder ``path`` as a stream."""
+    """Newly landed snapshot files below the folder ``path`` (sub-folders
+    included) as a stream."""
     reader = _reader(spark.readStream, glob, fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -108,14 +108,15 @@ def landed_topic_stream(
     max_files_per_trigger: int | None = None,
     starting_timestamp_ms: int | None = None,
 ) -> DataFrame:
-    """Newly landed topic record files in the folder ``path`` as a stream.
+    """Newly landed topic record files below the folder ``path`` (sub-folders
+    included, as ``land_records`` writes them) as a stream.
 
     ``starting_timestamp_ms`` (epoch milliseconds) skips records created
     before it, the file counterpart of a Kafka start position; by default
     every landed record is read. A checkpoint, once written, decides which
     files are new.
     """
-    reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
+    reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

@@ -119,3 +119,17 @@ def test_two_streams_share_bronze(spark, scratch):
                                               trigger="available_now"))
     expected = ops.messages_to_observations(records).collect() + ops.snapshots_to_observations(snaps).collect()
     assert bag(bronze_scan(spark, bronze).collect()) == bag(expected)
+
+
+def test_published_messages_stream_into_bronze(spark, scratch):
+    from skytrail.plans.ingest import publish_observations
+
+    vec = ["p1", " P1 ", "Peru", "1", "2", "-77.5", "-12.25", "3000", "false", "150.5"]
+    snaps = spark.createDataFrame([(1, 500, [vec, vec[:3]]), (2, 530, [vec])], SNAPSHOT_SCHEMA)
+    observations = ops.snapshots_to_observations(snaps)
+    landing = f"{scratch}/topic"
+    publish_observations(observations, landing_path=landing)
+    _run(spark, landing, f"{scratch}/bronze", f"{scratch}/ck")
+    publish_observations(observations, landing_path=landing)
+    _run(spark, landing, f"{scratch}/bronze", f"{scratch}/ck")
+    assert bag(bronze_scan(spark, f"{scratch}/bronze").collect()) == bag(observations.collect() * 2)
