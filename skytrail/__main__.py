@@ -82,9 +82,11 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         topic_source,
     )
     from skytrail.schema import OBSERVATION_SCHEMA
-    from skytrail.streaming import micro_batch_run
+    from skytrail.streaming import ProgressLog, micro_batch_run
 
     trigger = "available_now" if getattr(args, "once", False) else None
+    if args.command in ("ingest", "snapshots"):
+        spark.streams.addListener(ProgressLog())
     if args.command == "ingest":
         records = (topic_source(spark, args.kafka, args.topic, args.starting_offsets) if args.kafka
                    else landed_topic_stream(spark, args.landed))

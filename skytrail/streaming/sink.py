@@ -14,10 +14,11 @@ replayable source and the checkpoint, every record lands exactly once.
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from skytrail.sources.layers import LAYER_COMPRESSION
 from skytrail.workspace import write_committed
@@ -97,3 +98,34 @@ def micro_batch_run(query: StreamingQuery, timeout_s: float | None = None) -> St
     if err is not None:
         raise RuntimeError(f"Streaming query {query.name or query.id} failed: {err}")
     return query
+
+
+class ProgressLog(StreamingQueryListener):
+    """Logs one line per finished micro-batch: rows read, rows per second and
+    time spent, so a long-running ingestion can be watched from its log."""
+
+    def __init__(self, logger_name: str = "skytrail") -> None:
+        self._log = logging.getLogger(logger_name)
+
+    def onQueryStarted(self, event) -> None:
+        self._log.info("stream %s started (run %s)", event.name or event.id, event.runId)
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        self._log.info(
+            "stream %s batch %d: %d rows, %.0f rows/s, %d ms",
+            p.name or p.id,
+            p.batchId,
+            p.numInputRows,
+            p.processedRowsPerSecond or 0.0,
+            p.durationMs.get("triggerExecution", 0),
+        )
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if event.exception:
+            self._log.error("stream %s failed: %s", event.id, event.exception)
+        else:
+            self._log.info("stream %s stopped", event.id)

@@ -133,3 +133,26 @@ def test_published_messages_stream_into_bronze(spark, scratch):
     publish_observations(observations, landing_path=landing)
     _run(spark, landing, f"{scratch}/bronze", f"{scratch}/ck")
     assert bag(bronze_scan(spark, f"{scratch}/bronze").collect()) == bag(observations.collect() * 2)
+
+
+def test_progress_is_logged(spark, scratch, caplog):
+    import logging
+    import time as clock
+
+    from skytrail.streaming import ProgressLog
+
+    landing, staging = f"{scratch}/landing", f"{scratch}/staging"
+    os.makedirs(landing)
+    _land(_records(spark, ["a", "b", "c"], 0), staging, "one")
+    os.rename(f"{staging}/one.parquet", f"{landing}/one.parquet")
+    listener = ProgressLog()
+    spark.streams.addListener(listener)
+    try:
+        with caplog.at_level(logging.INFO, logger="skytrail"):
+            _run(spark, landing, f"{scratch}/bronze", f"{scratch}/ck")
+            deadline = clock.time() + 10
+            while "3 rows" not in caplog.text and clock.time() < deadline:
+                clock.sleep(0.2)
+        assert "batch 0: 3 rows" in caplog.text
+    finally:
+        spark.streams.removeListener(listener)
