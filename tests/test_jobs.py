@@ -9,6 +9,7 @@ from skytrail.jobs import bronze as jb
 from skytrail.jobs import ingest as ji
 from skytrail.jobs import layers as jl
 from skytrail.jobs import reports as jr
+from skytrail.jobs import steps as js
 from skytrail.jobs.tables import BRONZE_TABLE, MESSAGES_TABLE, SNAPSHOTS_TABLE
 from tests.conftest import bag
 
@@ -34,6 +35,22 @@ CASES = [
     (ji.snapshots_to_messages, ji.DECODED_SNAPSHOTS_SQL),
     (ji.snapshot_stream_to_bronze, ji.STREAMED_SNAPSHOTS_SQL),
     (ji.snapshots_to_gold, ji.SNAPSHOT_GOLD_SQL),
+    (js.project_state, js.PROJECTED_STATES_SQL),
+    (js.normalize_callsign, js.NORMALIZED_CALLSIGNS_SQL),
+    (js.stamp_time, js.STAMPED_TIMES_SQL),
+    (js.decode_payload, js.DECODED_PAYLOADS_SQL),
+    (js.layer_scan, js.BRONZE_ROWS_SQL),
+    (js.guarded_scan, js.BRONZE_ROWS_SQL),
+    (js.dedup, js.SILVER_SURVIVORS_SQL),
+    (js.aircraft_summary, js.AIRCRAFT_SUMMARY_SQL),
+    (js.max_altitude, js.MAX_ALTITUDE_SQL),
+    (js.mean_speed, js.MEAN_SPEED_SQL),
+    (js.sightings, js.SIGHTINGS_SQL),
+    (js.last_seen, js.LAST_SEEN_SQL),
+    (js.last_position, js.LAST_POSITION_SQL),
+    (js.filter_groups, js.BUSY_COUNTRIES_SQL),
+    (js.latest_bronze, jb.NEWEST_BRONZE_ROWS_SQL),
+    (js.preview, js.FASTEST_COUNTRIES_SHOWN_SQL),
 ]
 
 
