@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytrail.jobs.sql import AIRBORNE_PREDICATE, GOLD_FROM_SILVER, USABLE_ROWS_PREDICATE
+from skytrail.jobs.sql import (
+    AIRBORNE_PREDICATE,
+    GOLD_FROM_SILVER,
+    NUMBER_TEXT_CASE,
+    UNICODE_BLANK_CLASS,
+    USABLE_ROWS_PREDICATE,
+)
 from skytrail.jobs.tables import MESSAGES_TABLE, SNAPSHOTS_TABLE, table_file
 from skytrail.operators import late_arrivals as late_arrival_counts
 from skytrail.plans import chains, ingest
@@ -37,26 +43,16 @@ def snapshots_to_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     return observations
 
 
-# State-vector slots are 1-based in this dialect. White space is Unicode's
-# (separators plus tab, newline, vertical tab, form feed, return, U+0085).
-_BLANKS = r"[\pZ\t\n\x0B\f\r\x{85}]"
-_NUMBER = (
-    "CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
-    "THEN TRY_CAST({x} AS DOUBLE) "
-    "WHEN regexp_full_match({x}, '[+-]?NaN') THEN 'NaN'::DOUBLE "
-    "WHEN {x} IN ('Infinity', '+Infinity') THEN 'Infinity'::DOUBLE "
-    "WHEN {x} = '-Infinity' THEN '-Infinity'::DOUBLE END"
-)
-
+# State-vector slots are 1-based in this dialect.
 DECODED_SNAPSHOTS_SQL = f"""
 SELECT s[1] AS aircraft_id,
        CASE WHEN s[2] IS NULL OR s[2] = '' THEN 'Desconocido'
-            ELSE regexp_replace(s[2], '^{_BLANKS}+|{_BLANKS}+$', '', 'g') END AS callsign,
+            ELSE regexp_replace(s[2], '^{UNICODE_BLANK_CLASS}+|{UNICODE_BLANK_CLASS}+$', '', 'g') END AS callsign,
        s[3] AS country,
-       {_NUMBER.format(x="s[6]")} AS longitude,
-       {_NUMBER.format(x="s[7]")} AS latitude,
-       {_NUMBER.format(x="s[8]")} AS altitude_m,
-       {_NUMBER.format(x="s[10]")} AS speed_ms,
+       {NUMBER_TEXT_CASE.format(x="s[6]")} AS longitude,
+       {NUMBER_TEXT_CASE.format(x="s[7]")} AS latitude,
+       {NUMBER_TEXT_CASE.format(x="s[8]")} AS altitude_m,
+       {NUMBER_TEXT_CASE.format(x="s[10]")} AS speed_ms,
        captured_at AS observed_at
 FROM (SELECT captured_at, unnest(states) AS s FROM state_snapshots) vectors
 """

@@ -44,3 +44,15 @@ gold AS (
   FROM silver
   GROUP BY aircraft_id, callsign, country
 )"""
+
+# Unicode white space as a regular-expression class: the separators plus tab,
+# newline, vertical tab, form feed, return and U+0085.
+UNICODE_BLANK_CLASS = r"[\pZ\t\n\x0B\f\r\x{85}]"
+# A slot's text as a number: decimal text, NaN and the infinities; else NULL.
+NUMBER_TEXT_CASE = (
+    "CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    "THEN TRY_CAST({x} AS DOUBLE) "
+    "WHEN regexp_full_match({x}, '[+-]?NaN') THEN 'NaN'::DOUBLE "
+    "WHEN {x} IN ('Infinity', '+Infinity') THEN 'Infinity'::DOUBLE "
+    "WHEN {x} = '-Infinity' THEN '-Infinity'::DOUBLE END"
+)

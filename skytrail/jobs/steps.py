@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 from skytrail import functions as fn
 from skytrail import operators as ops
-from skytrail.jobs.ingest import _BLANKS, _NUMBER
-from skytrail.jobs.sql import GOLD_FROM_SILVER, SILVER_FROM_BRONZE, TWO_PLACE_MEAN_SPEED
+from skytrail.jobs.sql import (
+    GOLD_FROM_SILVER,
+    NUMBER_TEXT_CASE,
+    SILVER_FROM_BRONZE,
+    TWO_PLACE_MEAN_SPEED,
+    UNICODE_BLANK_CLASS,
+)
 from skytrail.jobs.tables import BRONZE_TABLE, MESSAGES_TABLE, SNAPSHOTS_TABLE, bronze, table_file, table_path
 from skytrail.plans import reports
 from skytrail.schema import GOLD_KEY, MESSAGE_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
@@ -60,8 +65,8 @@ def project_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 PROJECTED_STATES_SQL = f"""
 SELECT captured_at, s[1] AS aircraft_id, s[2] AS callsign, s[3] AS country,
-       {_NUMBER.format(x="s[6]")} AS longitude, {_NUMBER.format(x="s[7]")} AS latitude,
-       {_NUMBER.format(x="s[8]")} AS altitude_m, {_NUMBER.format(x="s[10]")} AS speed_ms
+       {NUMBER_TEXT_CASE.format(x="s[6]")} AS longitude, {NUMBER_TEXT_CASE.format(x="s[7]")} AS latitude,
+       {NUMBER_TEXT_CASE.format(x="s[8]")} AS altitude_m, {NUMBER_TEXT_CASE.format(x="s[10]")} AS speed_ms
 FROM {_VECTORS}
 """
 
@@ -77,7 +82,7 @@ def normalize_callsign(spark: SparkSession, source_dir: str) -> DataFrame:
 NORMALIZED_CALLSIGNS_SQL = f"""
 SELECT s[2] AS sent_callsign,
        CASE WHEN s[2] IS NULL OR s[2] = '' THEN 'Desconocido'
-            ELSE regexp_replace(s[2], '^{_BLANKS}+|{_BLANKS}+$', '', 'g') END AS callsign
+            ELSE regexp_replace(s[2], '^{UNICODE_BLANK_CLASS}+|{UNICODE_BLANK_CLASS}+$', '', 'g') END AS callsign
 FROM {_VECTORS}
 """
 
