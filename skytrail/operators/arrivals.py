@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skytrail.functions import decode_payload, parse_json
 from skytrail.schema import MESSAGE_SCHEMA
 
+# Only the payload's time is needed; parsing against that one field skips
+# converting the other seven (each field is parsed on its own, so the result
+# for this field is the same as with the full message schema).
+_TIME_ONLY = T.StructType([MESSAGE_SCHEMA["timestamp"]])
+
 
 def late_arrivals(records: DataFrame, limit_s: int = 300, bucket_s: int = 3600) -> DataFrame:
     """Per bucket of record time (epoch seconds, hourly by default): records,
@@ -19,7 +25,7 @@ def late_arrivals(records: DataFrame, limit_s: int = 300, bucket_s: int = 3600)
     aggregate keyed by bucket, folded map-side.
     """
     received = F.unix_seconds(F.col("timestamp"))
-    observed = parse_json(decode_payload("value"), MESSAGE_SCHEMA).getField("timestamp")
+    observed = parse_json(decode_payload("value"), _TIME_ONLY).getField("timestamp")
     timed = records.select(received.alias("_received"), observed.alias("_observed"))
     lag = F.col("_received") - F.col("_observed")
     bucket = F.col("_received") - F.pmod(F.col("_received"), F.lit(bucket_s))
