@@ -34,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     ing.add_argument("--bronze", required=True)
     ing.add_argument("--checkpoint", required=True)
     ing.add_argument("--once", action="store_true", help="process what is available, then stop")
+    ing.add_argument("--files-per-batch", type=int, help="cap on files written per micro-batch")
 
     snap = sub.add_parser("snapshots", help="stream landed snapshots into Bronze")
     snap.add_argument("--landed", required=True)
@@ -90,7 +91,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
     if args.command == "ingest":
         records = (topic_source(spark, args.kafka, args.topic, args.starting_offsets) if args.kafka
                    else landed_topic_stream(spark, args.landed))
-        micro_batch_run(ingest.ingest_bronze(records, args.bronze, args.checkpoint, trigger))
+        micro_batch_run(ingest.ingest_bronze(records, args.bronze, args.checkpoint, trigger,
+                                             files_per_batch=args.files_per_batch))
     elif args.command == "snapshots":
         stream = snapshot_stream(spark, args.landed, fmt=args.format)
         micro_batch_run(ingest.snapshot_stream_to_bronze(stream, args.bronze, args.checkpoint, trigger))

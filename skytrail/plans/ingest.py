@@ -43,6 +43,7 @@ def ingest_bronze(
     checkpoint: str,
     trigger: str | None = None,
     query_name: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Stream topic records into Bronze as typed observations.
 
@@ -51,7 +52,9 @@ def ingest_bronze(
     become rows of NULLs. Start position (when there is no checkpoint yet) is
     the source's option; the checkpoint takes over afterwards.
     """
-    return stream_append(messages_to_observations(records), bronze_path, checkpoint, trigger, query_name)
+    return stream_append(
+        messages_to_observations(records), bronze_path, checkpoint, trigger, query_name, files_per_batch
+    )
 
 
 def snapshot_stream_to_bronze(
@@ -60,9 +63,12 @@ def snapshot_stream_to_bronze(
     checkpoint: str,
     trigger: str | None = None,
     query_name: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Stream landed snapshots straight into Bronze, one row per state vector."""
-    return stream_append(snapshots_to_observations(snapshots), bronze_path, checkpoint, trigger, query_name)
+    return stream_append(
+        snapshots_to_observations(snapshots), bronze_path, checkpoint, trigger, query_name, files_per_batch
+    )
 
 
 def backfill_bronze(records: DataFrame, bronze_path: str) -> str:

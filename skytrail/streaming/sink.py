@@ -30,9 +30,18 @@ def _stream_tag(checkpoint: str) -> str:
 
 
 def batch_folder_writer(
-    path: str, checkpoint: str, fmt: str = "parquet", compression: str | None = LAYER_COMPRESSION
+    path: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    compression: str | None = LAYER_COMPRESSION,
+    files_per_batch: int | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing batch ``n`` to ``path/<stream>-<n>``."""
+    """``foreachBatch`` function writing batch ``n`` to ``path/<stream>-<n>``.
+
+    ``files_per_batch`` caps the files each batch writes (a coalesce, no
+    shuffle): a topic with many partitions and frequent triggers would
+    otherwise leave many small files for every later rebuild to list.
+    """
     tag = _stream_tag(checkpoint)
     root = path.rstrip("/")
 
@@ -41,6 +50,8 @@ def batch_folder_writer(
         spark = batch.sparkSession
         if write_committed(spark, target):
             return
+        if files_per_batch:
+            batch = batch.coalesce(files_per_batch)
         writer = batch.write.mode("overwrite").format(fmt)
         if compression:
             writer = writer.option("compression", compression)
@@ -70,13 +81,15 @@ def stream_append(
     checkpoint: str,
     trigger: str | None = None,
     query_name: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start a query appending every micro-batch of ``stream`` to ``path``.
 
     The checkpoint records the source offsets of each batch; after a stop the
     query resumes where it left off, without losing or repeating records.
     """
-    writer = stream.writeStream.foreachBatch(batch_folder_writer(path, checkpoint)).option(
+    sink = batch_folder_writer(path, checkpoint, files_per_batch=files_per_batch)
+    writer = stream.writeStream.foreachBatch(sink).option(
         "checkpointLocation", checkpoint
     )
     opts = trigger_options(trigger)

@@ -156,3 +156,15 @@ def test_progress_is_logged(spark, scratch, caplog):
         assert "batch 0: 3 rows" in caplog.text
     finally:
         spark.streams.removeListener(listener)
+
+
+def test_files_per_batch_caps_output_files(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    records = _records(spark, [f"a{i}" for i in range(40)], 0).repartition(6)
+    records.write.parquet(f"{landing}/many")
+    stream = landed_topic_stream(spark, landing)
+    micro_batch_run(ingest_bronze(stream, f"{scratch}/bronze", f"{scratch}/ck", trigger="available_now",
+                                  files_per_batch=1))
+    written = glob.glob(f"{scratch}/bronze/*/part-*.parquet")
+    assert len(written) == 1 and bronze_scan(spark, f"{scratch}/bronze").count() == 40
