@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skytrail.jobs.sql import (
     AIRBORNE_PREDICATE,
     GOLD_FROM_SILVER,
+    MESSAGE_OBSERVATIONS_SQL,
     NUMBER_TEXT_CASE,
+    RECORD_LATENESS_SQL,
     UNICODE_BLANK_CLASS,
     USABLE_ROWS_PREDICATE,
 )
@@ -83,6 +85,9 @@ def ingest_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     return bronze_scan(spark, f"{ws}/bronze")
 
 
+STREAMED_MESSAGES_SQL = MESSAGE_OBSERVATIONS_SQL
+
+
 def backfill_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append all landed topic records to a fresh Bronze layer in one batch;
     returns Bronze as written."""
@@ -92,6 +97,9 @@ def backfill_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     return bronze_scan(spark, f"{ws}/bronze")
 
 
+BACKFILLED_MESSAGES_SQL = MESSAGE_OBSERVATIONS_SQL
+
+
 def snapshots_to_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed snapshots into Bronze, then Silver and Gold; returns Gold as written."""
     ws = fresh_folder(spark, "snapshots_to_gold")
@@ -129,9 +137,30 @@ def messages_to_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold
 
 
+MESSAGE_GOLD_SQL = f"""
+WITH decoded AS ({MESSAGE_OBSERVATIONS_SQL}),
+silver AS (
+  SELECT aircraft_id, callsign, country, longitude, latitude, altitude_m, speed_ms, observed_at
+  FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY aircraft_id, observed_at
+      ORDER BY altitude_m DESC NULLS LAST, speed_ms DESC NULLS LAST, latitude DESC NULLS LAST,
+               longitude DESC NULLS LAST, callsign DESC NULLS LAST, country DESC NULLS LAST) AS rn
+    FROM decoded
+    WHERE {USABLE_ROWS_PREDICATE} AND {AIRBORNE_PREDICATE}
+  ) ranked
+  WHERE rn = 1
+), {GOLD_FROM_SILVER.strip()}
+SELECT * FROM gold
+"""
+
+
 def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per hour of record time: landed topic records, those with an
     observation time, those more than five minutes behind it, and the
     largest lag in seconds."""
     records = landed_topic_scan(spark, source_dir, glob=table_file(MESSAGES_TABLE))
     return late_arrival_counts(records, limit_s=300, bucket_s=3600)
+
+
+LATE_ARRIVALS_SQL = RECORD_LATENESS_SQL

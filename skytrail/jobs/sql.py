@@ -56,3 +56,69 @@ NUMBER_TEXT_CASE = (
     "WHEN {x} IN ('Infinity', '+Infinity') THEN 'Infinity'::DOUBLE "
     "WHEN {x} = '-Infinity' THEN '-Infinity'::DOUBLE END"
 )
+
+# Topic record payloads as typed fields. Bare NaN and Infinity (outside
+# strict JSON) are quoted first; then a number field takes numbers and the
+# quoted special values, a time field only whole numbers within a long, a text
+# field strings (or the text of any other value), and anything that is not a
+# JSON object gives NULLs.
+_PAYLOAD = (
+    "regexp_replace(decode(value), ':(\\s*)(-?Infinity|NaN)(\\s*[,}])', ':\\1\"\\2\"\\3', 'g')"
+)
+
+
+def _number_field(name: str) -> str:
+    x = f"json_extract(j, '$.{name}')"
+    text = f"json_extract_string(j, '$.{name}')"
+    return (
+        f"CASE WHEN json_type({x}) IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') THEN CAST({x} AS DOUBLE) "
+        f"WHEN json_type({x}) = 'VARCHAR' AND {text} IN ('NaN', 'Infinity', '-Infinity') "
+        f"THEN CAST({text} AS DOUBLE) END"
+    )
+
+
+def _text_field(name: str) -> str:
+    x = f"json_extract(j, '$.{name}')"
+    return (
+        f"CASE WHEN json_type({x}) = 'VARCHAR' THEN json_extract_string(j, '$.{name}') "
+        f"WHEN json_type({x}) = 'NULL' THEN NULL WHEN {x} IS NOT NULL THEN CAST({x} AS VARCHAR) END"
+    )
+
+
+def _time_field(name: str) -> str:
+    x = f"json_extract(j, '$.{name}')"
+    return (
+        f"CASE WHEN json_type({x}) = 'BIGINT' OR (json_type({x}) = 'UBIGINT' "
+        f"AND CAST({x} AS UBIGINT) <= 9223372036854775807) THEN CAST({x} AS BIGINT) END"
+    )
+
+
+_PARSED_RECORDS = (
+    f"(SELECT CASE WHEN json_valid(p) AND json_type(p) = 'OBJECT' THEN p::JSON END AS j, record_time "
+    f"FROM (SELECT {_PAYLOAD} AS p, timestamp AS record_time FROM position_messages) payloads) parsed"
+)
+
+MESSAGE_FIELDS_SQL = f"""
+SELECT {_text_field('id_vuelo')} AS id_vuelo, {_text_field('callsign')} AS callsign, {_text_field('pais')} AS pais,
+       {_number_field('longitud')} AS longitud, {_number_field('latitud')} AS latitud,
+       {_number_field('altitud')} AS altitud, {_number_field('velocidad')} AS velocidad,
+       {_time_field('timestamp')} AS timestamp
+FROM {_PARSED_RECORDS}
+"""
+
+MESSAGE_OBSERVATIONS_SQL = """
+SELECT id_vuelo AS aircraft_id, callsign, pais AS country, longitud AS longitude, latitud AS latitude,
+       altitud AS altitude_m, velocidad AS speed_ms, timestamp AS observed_at
+FROM ({fields}) fields
+""".format(fields=MESSAGE_FIELDS_SQL)
+
+RECORD_LATENESS_SQL = f"""
+SELECT received - received % 3600 AS bucket_start,
+       count(*) AS records,
+       count(observed) AS timed_records,
+       count(*) FILTER (WHERE received - observed > 300) AS late_records,
+       max(received - observed) AS max_lag_s
+FROM (SELECT CAST(floor(epoch(record_time)) AS BIGINT) AS received, {_time_field('timestamp')} AS observed
+      FROM {_PARSED_RECORDS}) timed
+GROUP BY 1
+"""

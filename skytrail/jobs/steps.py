@@ -14,6 +14,8 @@ from skytrail import functions as fn
 from skytrail import operators as ops
 from skytrail.jobs.sql import (
     GOLD_FROM_SILVER,
+    MESSAGE_FIELDS_SQL,
+    MESSAGE_OBSERVATIONS_SQL,
     NUMBER_TEXT_CASE,
     SILVER_FROM_BRONZE,
     TWO_PLACE_MEAN_SPEED,
@@ -118,11 +120,17 @@ def flatten_struct(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.flatten_struct(parse_json(spark, source_dir), "message")
 
 
+PAYLOAD_FIELDS_SQL = MESSAGE_FIELDS_SQL
+
+
 def select_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """The parsed payload fields renamed to observation columns."""
     return ops.messages_to_observations(_records(spark, source_dir))
 
 
+RENAMED_FIELDS_SQL = MESSAGE_OBSERVATIONS_SQL
+
+
 def encode_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every Bronze row as the keyless JSON message the producer would send."""
     return bronze(spark, source_dir).select(fn.encode_json().alias("value"))
@@ -232,3 +240,11 @@ FASTEST_COUNTRIES_SHOWN_SQL = (
 def round_measure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every Bronze speed next to its value rounded half away from zero to two places."""
     return bronze(spark, source_dir).select("speed_ms", fn.round_measure("speed_ms").alias("speed_rounded"))
+
+
+ROUNDED_SPEEDS_SQL = """
+SELECT speed_ms,
+       CASE WHEN isfinite(speed_ms) THEN CAST(round(CAST(speed_ms AS DECIMAL(38, 10)), 2) AS DOUBLE)
+            ELSE speed_ms END AS speed_rounded
+FROM bronze_positions
+"""

@@ -51,6 +51,13 @@ CASES = [
     (js.filter_groups, js.BUSY_COUNTRIES_SQL),
     (js.latest_bronze, jb.NEWEST_BRONZE_ROWS_SQL),
     (js.preview, js.FASTEST_COUNTRIES_SHOWN_SQL),
+    (ji.ingest_bronze, ji.STREAMED_MESSAGES_SQL),
+    (ji.backfill_bronze, ji.BACKFILLED_MESSAGES_SQL),
+    (ji.messages_to_gold, ji.MESSAGE_GOLD_SQL),
+    (ji.late_arrivals, ji.LATE_ARRIVALS_SQL),
+    (js.flatten_struct, js.PAYLOAD_FIELDS_SQL),
+    (js.select_columns, js.RENAMED_FIELDS_SQL),
+    (js.round_measure, js.ROUNDED_SPEEDS_SQL),
 ]
 
 
