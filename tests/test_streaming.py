@@ -168,3 +168,12 @@ def test_files_per_batch_caps_output_files(spark, scratch):
                                   files_per_batch=1))
     written = glob.glob(f"{scratch}/bronze/*/part-*.parquet")
     assert len(written) == 1 and bronze_scan(spark, f"{scratch}/bronze").count() == 40
+
+
+def test_stream_jobs_leave_no_running_query(spark, data_dir):
+    from skytrail.jobs import ingest as ingest_jobs
+
+    folder = f"{data_dir}/sf0.001"
+    for job in (ingest_jobs.ingest_bronze, ingest_jobs.snapshot_stream_to_bronze, ingest_jobs.messages_to_gold):
+        assert job(spark, folder).count() >= 0
+    assert not [q for q in spark.streams.active if q.isActive]
