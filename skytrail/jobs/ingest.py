@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skytrail.jobs.sql import (
@@ -36,12 +38,14 @@ def snapshots_to_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     ws = fresh_folder(spark, "snapshots_to_messages")
     snapshots = snapshot_scan(spark, source_dir, glob=table_file(SNAPSHOTS_TABLE))
     observations = ingest.snapshots_to_messages(snapshots)
-    ingest.publish_observations(
+    landed = ingest.publish_observations(
         observations,
         servers=spark.conf.get(TOPIC_SERVERS_KEY, None),
         topic=spark.conf.get(TOPIC_NAME_KEY, POSITION_TOPIC),
         landing_path=f"{ws}/topic",
     )
+    if landed:
+        logging.getLogger("skytrail").info("messages landed in %s", landed)
     return observations
 
 

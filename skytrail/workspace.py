@@ -9,6 +9,7 @@ stream's checkpoint always travels with its own output.
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
@@ -40,8 +41,11 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A new, unused folder path below the shared root for one run of a job."""
-    return f"{shared_root(spark)}/skytrail/{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unused folder path below the shared root for one run of a job
+    (logged, so that the layers a job leaves behind can be found)."""
+    folder = f"{shared_root(spark)}/skytrail/{name}-{uuid.uuid4().hex[:12]}"
+    logging.getLogger("skytrail").info("%s writes below %s", name, folder)
+    return folder
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
