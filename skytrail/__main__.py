@@ -75,14 +75,14 @@ def _parser() -> argparse.ArgumentParser:
 def run(args: argparse.Namespace, spark: SparkSession) -> None:
     from skytrail import operators as ops
     from skytrail.plans import ingest, layers, reports
+    from skytrail.schema import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
     from skytrail.sources import (
+        guarded_scan,
         landed_topic_scan,
         landed_topic_stream,
-        layer_scan,
         snapshot_stream,
         topic_source,
     )
-    from skytrail.schema import OBSERVATION_SCHEMA
     from skytrail.streaming import ProgressLog, micro_batch_run
 
     trigger = "available_now" if getattr(args, "once", False) else None
@@ -110,7 +110,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         print(f"Bronze rows: {found.rows}")
         found.newest.show(args.rows, truncate=False)
     elif args.command == "report":
-        silver = layer_scan(spark, args.silver, OBSERVATION_SCHEMA)
+        silver = guarded_scan(spark, args.silver, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA)
         build = {
             "top_countries": reports.top_countries,
             "highest_observations": reports.highest_observations,

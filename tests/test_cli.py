@@ -57,3 +57,12 @@ def test_stream_commands_run_once(spark, scratch):
     run(_parser().parse_args(["snapshots", "--landed", snaps, "--bronze", bronze,
                               "--checkpoint", f"{scratch}/ck2", "--once"]), spark)
     assert sorted(r.aircraft_id for r in bronze_scan(spark, bronze).collect()) == ["r1", "s1"]
+
+
+def test_report_on_missing_silver_fails_clearly(spark, scratch):
+    import pytest
+
+    from skytrail.sources import LayerUnavailable
+
+    with pytest.raises(LayerUnavailable):
+        run(_parser().parse_args(["report", "top_countries", "--silver", f"{scratch}/none"]), spark)
