@@ -81,6 +81,22 @@ def snapshots_to_observations(snapshots: DataFrame, callsign_default: str | None
     ).select(*OBSERVATION_COLUMNS)
 
 
+def _exact_text_field(parsed: Column, payload: Column, wire: str) -> Column:
+    # Spark renders a number found in a text field anew (12.50 becomes
+    # "12.5"); the field's own text is taken from the payload instead. Only
+    # values that start like a number are looked up again.
+    raw = F.regexp_extract(payload, f'"{wire}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)\\s*[,}}]', 1)
+    return F.when(parsed.rlike("^-?[0-9]") & (raw != ""), raw).otherwise(parsed)
+
+
+def _strict_number_field(parsed: Column, payload: Column, wire: str) -> Column:
+    # Spark also reads the quoted words "INF", "+INF" and "-INF" as
+    # infinities; in a message only NaN and Infinity are numbers. The payload
+    # is checked again only for infinite values.
+    quoted_inf = payload.rlike(f'"{wire}"\\s*:\\s*"[+-]?INF"')
+    return F.when((F.abs(parsed) == F.lit(float("inf"))) & quoted_inf, F.lit(None).cast("double")).otherwise(parsed)
+
+
 def messages_to_observations(records: DataFrame, value: str = "value") -> DataFrame:
     """Observation rows from topic records: one per record.
 
@@ -88,5 +104,17 @@ def messages_to_observations(records: DataFrame, value: str = "value") -> DataFr
     schema; malformed payloads become rows of NULLs rather than errors. Only
     the payload column is read, so record keys, offsets and times are pruned.
     """
-    parsed = records.select(parse_json(decode_payload(value), MESSAGE_SCHEMA).alias("message"))
-    return select_columns(flatten_struct(parsed, "message"), dict(MESSAGE_FIELDS))
+    payload = decode_payload(value)
+    parsed = records.select(payload.alias("_payload"), parse_json(F.col("_payload"), MESSAGE_SCHEMA).alias("message"))
+    p = F.col("_payload")
+    fields = []
+    for wire, name in MESSAGE_FIELDS:
+        field = F.col(f"message.{wire}")
+        kind = MESSAGE_SCHEMA[wire].dataType.typeName()
+        if kind == "string":
+            field = _exact_text_field(field, p, wire)
+        elif kind == "double":
+            field = _strict_number_field(field, p, wire)
+        fields.append(field.alias(wire))
+    flat = parsed.select(*fields)
+    return select_columns(flat, dict(MESSAGE_FIELDS))

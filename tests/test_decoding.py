@@ -54,13 +54,17 @@ _FIELDS = [("id_vuelo", str), ("callsign", str), ("pais", str), ("longitud", flo
 _SPECIAL = {"NaN": math.nan, "Infinity": math.inf, "-Infinity": -math.inf}
 
 
+class _NumberText(str):
+    """A JSON number kept as the text it was written with."""
+
+
 def plain_python_parse(value):
     """Plain-Python statement of the message rules, one record at a time."""
     empty = (None,) * 8
     if value is None:
         return empty
     try:
-        doc = json.loads(value.decode("utf-8", "replace"))
+        doc = json.loads(value.decode("utf-8", "replace"), parse_float=_NumberText, parse_int=_NumberText)
     except ValueError:
         return empty
     if not isinstance(doc, dict):
@@ -73,16 +77,17 @@ def plain_python_parse(value):
         elif kind is str:
             out.append(v if isinstance(v, str) else json.dumps(v))
         elif kind is float:
-            if isinstance(v, bool):
-                out.append(None)
-            elif isinstance(v, (int, float)):
+            if isinstance(v, _NumberText):
                 out.append(float(v))
+            elif isinstance(v, float):
+                out.append(v)
             elif isinstance(v, str) and v in _SPECIAL:
                 out.append(_SPECIAL[v])
             else:
                 out.append(None)
         else:
-            out.append(v if isinstance(v, int) and not isinstance(v, bool) and -2**63 <= v < 2**63 else None)
+            is_whole = isinstance(v, _NumberText) and re.fullmatch(r"-?[0-9]+", v)
+            out.append(int(v) if is_whole and -2**63 <= int(v) < 2**63 else None)
     return tuple(out)
 
 
@@ -100,6 +105,8 @@ MESSAGE_CASES = [
     b"",
     None,
     b'{"id_vuelo": null, "velocidad": "null", "timestamp": 99999999999999999999}',
+    b'{"id_vuelo": 12.50, "callsign": 1e5, "pais": -7, "altitud": "+INF", "velocidad": "-INF", "latitud": "INF"}',
+    b'{"id_vuelo": "12.50", "callsign": true, "pais": "x", "altitud": "Infinity", "velocidad": -Infinity}',
 ]
 
 
