@@ -105,7 +105,7 @@ def messages_to_observations(records: DataFrame, value: str = "value") -> DataFr
     the payload column is read, so record keys, offsets and times are pruned.
     """
     payload = decode_payload(value)
-    parsed = records.select(payload.alias("_payload"), parse_json(F.col("_payload"), MESSAGE_SCHEMA).alias("message"))
+    parsed = records.select(payload.alias("_payload"), parse_json(payload, MESSAGE_SCHEMA).alias("message"))
     p = F.col("_payload")
     fields = []
     for wire, name in MESSAGE_FIELDS:
