@@ -66,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     ins.add_argument("--rows", type=int, default=20)
 
     rep = sub.add_parser("report", help="a SQL report over the Silver layer")
-    rep.add_argument("name", choices=REPORTS)
+    rep.add_argument("name", choices=REPORTS + ("all",))
     rep.add_argument("--silver", required=True)
     rep.add_argument("--rows", type=int, default=20, help="rows to display")
     return p
@@ -111,6 +111,11 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         found.newest.show(args.rows, truncate=False)
     elif args.command == "report":
         silver = guarded_scan(spark, args.silver, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA)
+        if args.name == "all":
+            for title, report in reports.all_reports(silver).items():
+                print(title)
+                ops.preview(report, args.rows).show(args.rows, truncate=False)
+            return
         build = {
             "top_countries": reports.top_countries,
             "highest_observations": reports.highest_observations,

@@ -56,3 +56,12 @@ def fastest_countries(silver: DataFrame, more_than: int = 5, view: str = SILVER_
         "{more_than}", str(int(more_than))
     )
     return sql_view(silver, view, text)
+
+
+def all_reports(silver: DataFrame, view: str = SILVER_VIEW) -> dict[str, DataFrame]:
+    """The three reports over one Silver view, by name, in reading order."""
+    return {
+        "top_countries": top_countries(silver, 5, view),
+        "highest_observations": highest_observations(silver, 5, view),
+        "fastest_countries": fastest_countries(silver, 5, view),
+    }

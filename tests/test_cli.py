@@ -13,6 +13,9 @@ def test_refresh_and_report_commands(spark, scratch, capsys):
     assert "raw 15 kept 7 discarded 8 gold 4" in capsys.readouterr().out
     run(_parser().parse_args(["report", "top_countries", "--silver", f"{scratch}/silver"]), spark)
     assert "Peru" in capsys.readouterr().out
+    run(_parser().parse_args(["report", "all", "--silver", f"{scratch}/silver"]), spark)
+    out = capsys.readouterr().out
+    assert "top_countries" in out and "highest_observations" in out and "fastest_countries" in out
     run(_parser().parse_args(["inspect", "--bronze", bronze, "--rows", "3"]), spark)
     assert "Bronze rows: 15" in capsys.readouterr().out
     assert isinstance(args, argparse.Namespace)
