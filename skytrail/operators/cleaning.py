@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,9 @@ from skytrail.schema import MEASURE_COLUMNS, SILVER_KEY
 # NULL lowest. Rows equal in all of them are interchangeable.
 SURVIVOR_ORDER = ("altitude_m", "speed_ms", "latitude", "longitude", "callsign", "country")
 
+# The optimisation that plans the partial group limit before the shuffle.
+GROUP_LIMIT_THRESHOLD_KEY = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def is_complete(columns: tuple[str, ...] | list[str] = MEASURE_COLUMNS) -> Column:
     """Every column present and not NaN. Written as explicit predicates so that
@@ -87,6 +91,14 @@ def dedup_observations(
     written Silver compresses well and its row groups carry narrow id ranges.
     The result does not depend on input order or partitioning.
     """
+    threshold = df.sparkSession.conf.get(GROUP_LIMIT_THRESHOLD_KEY, "1000")
+    if threshold is not None and int(threshold) < 1:
+        logging.getLogger("skytrail").warning(
+            "%s is %s: the dedup will not fold repeated keys before its shuffle, "
+            "so a key holding many rows lands in one task",
+            GROUP_LIMIT_THRESHOLD_KEY,
+            threshold,
+        )
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return df.withColumn("_survivor", F.row_number().over(w)).where("_survivor = 1").drop("_survivor")
 

@@ -58,3 +58,18 @@ def test_no_python_in_any_plan(spark, data_dir):
                ops.altitude_speed_correlation(ops.aircraft_summary(silver))]:
         text = plan(df)
         assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_dedup_warns_when_the_map_side_fold_is_off(spark, data_dir, caplog):
+    import logging
+
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    spark.conf.set(key, "-1")
+    try:
+        with caplog.at_level(logging.WARNING, logger="skytrail"):
+            silver = ops.clean_observations(bronze(spark, f"{data_dir}/sf0.001"))
+        assert "will not fold" in caplog.text
+        assert "WindowGroupLimit" not in plan(silver)
+    finally:
+        spark.conf.unset(key)
+    assert "WindowGroupLimit" in plan(ops.clean_observations(bronze(spark, f"{data_dir}/sf0.001")))
