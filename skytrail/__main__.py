@@ -128,7 +128,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
+    logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("skytrail").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"skytrail-{args.command}").getOrCreate()
     try:
         run(args, spark)
