@@ -177,3 +177,42 @@ def test_late_arrivals_match_plain_python(spark, data_dir):
                 b[2] += lag > 300
                 b[3] = lag if b[3] is None else max(b[3], lag)
         assert bag(got) == bag((k, *v) for k, v in buckets.items()), folder
+
+
+def test_api_json_documents_decode_like_landed_rows(spark, data_dir, scratch):
+    """The landed snapshots rewritten as the API's own JSON (text slots quoted,
+    numbers and booleans bare) decode to the same observations."""
+    import pyarrow.parquet as pq
+
+    text_slots = {0, 1, 2, 14}
+
+    def as_json(i, slot):
+        if slot is None:
+            return "null"
+        if i in text_slots:
+            return json.dumps(slot)
+        try:
+            json.loads(slot)
+            return slot
+        except ValueError:
+            return json.dumps(slot)
+
+    path = f"{data_dir}/sf0.01/state_snapshots.parquet"
+    table = pq.read_table(path).to_pydict()
+    lines = []
+    for captured, states in zip(table["captured_at"], table["states"]):
+        doc = {"captured_at": captured}
+        if states is not None:
+            vectors = []
+            for v in states:
+                slots = [as_json(i, s) for i, s in enumerate(v)]
+                vectors.append("[" + ", ".join(slots) + "]")
+            doc_text = json.dumps(doc)[:-1] + ', "states": [' + ", ".join(vectors) + "]}"
+        else:
+            doc_text = json.dumps({**doc, "states": None})
+        lines.append(doc_text)
+    with open(f"{scratch}/snapshots.json", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    from_json_docs = ops.snapshots_to_observations(snapshot_scan(spark, f"{scratch}/snapshots.json", fmt="json"))
+    from_parquet = ops.snapshots_to_observations(snapshot_scan(spark, path))
+    assert bag(from_json_docs.collect()) == bag(from_parquet.collect())
