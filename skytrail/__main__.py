@@ -34,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     ing.add_argument("--bronze", required=True)
     ing.add_argument("--checkpoint", required=True)
     ing.add_argument("--once", action="store_true", help="process what is available, then stop")
+    ing.add_argument("--every", help='start a micro-batch at this interval, such as "30 seconds"')
     ing.add_argument("--files-per-batch", type=int, help="cap on files written per micro-batch")
 
     snap = sub.add_parser("snapshots", help="stream landed snapshots into Bronze")
@@ -42,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     snap.add_argument("--bronze", required=True)
     snap.add_argument("--checkpoint", required=True)
     snap.add_argument("--once", action="store_true")
+    snap.add_argument("--every", help='start a micro-batch at this interval, such as "30 seconds"')
 
     back = sub.add_parser("backfill", help="append all landed topic records to Bronze in one batch")
     back.add_argument("--landed", required=True)
@@ -85,7 +87,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
     )
     from skytrail.streaming import ProgressLog, micro_batch_run
 
-    trigger = "available_now" if getattr(args, "once", False) else None
+    trigger = "available_now" if getattr(args, "once", False) else getattr(args, "every", None)
     if args.command in ("ingest", "snapshots"):
         spark.streams.addListener(ProgressLog())
     if args.command == "ingest":

@@ -69,3 +69,8 @@ def test_report_on_missing_silver_fails_clearly(spark, scratch):
 
     with pytest.raises(LayerUnavailable):
         run(_parser().parse_args(["report", "top_countries", "--silver", f"{scratch}/none"]), spark)
+
+
+def test_interval_trigger_is_parsed():
+    args = _parser().parse_args(["ingest", "--landed", "x", "--bronze", "b", "--checkpoint", "c", "--every", "30 seconds"])
+    assert args.every == "30 seconds" and not args.once
