@@ -40,6 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     snap = sub.add_parser("snapshots", help="stream landed snapshots into Bronze")
     snap.add_argument("--landed", required=True)
     snap.add_argument("--format", default="parquet", choices=["parquet", "json"])
+    snap.add_argument("--time-field", default="captured_at", help='name of the response time field ("time" in the API)')
     snap.add_argument("--bronze", required=True)
     snap.add_argument("--checkpoint", required=True)
     snap.add_argument("--once", action="store_true")
@@ -96,7 +97,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         micro_batch_run(ingest.ingest_bronze(records, args.bronze, args.checkpoint, trigger,
                                              files_per_batch=args.files_per_batch))
     elif args.command == "snapshots":
-        stream = snapshot_stream(spark, args.landed, fmt=args.format)
+        stream = snapshot_stream(spark, args.landed, fmt=args.format, time_field=args.time_field)
         micro_batch_run(ingest.snapshot_stream_to_bronze(stream, args.bronze, args.checkpoint, trigger))
     elif args.command == "backfill":
         print(ingest.backfill_bronze(landed_topic_scan(spark, args.landed), args.bronze))

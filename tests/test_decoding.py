@@ -216,3 +216,14 @@ def test_api_json_documents_decode_like_landed_rows(spark, data_dir, scratch):
     from_json_docs = ops.snapshots_to_observations(snapshot_scan(spark, f"{scratch}/snapshots.json", fmt="json"))
     from_parquet = ops.snapshots_to_observations(snapshot_scan(spark, path))
     assert bag(from_json_docs.collect()) == bag(from_parquet.collect())
+
+
+def test_api_time_field_name(spark, scratch):
+    # A response shaped like the state API's own, made up for the test.
+    doc = {"time": 1793596488, "states": [["e9c52d", "BVI4410 ", "Chile", 1793596483, 1793596486,
+                                           -68.9317, -38.7849, 11551.92, False, 242.66]]}
+    with open(f"{scratch}/api.json", "w") as f:
+        f.write(json.dumps(doc) + "\n")
+    obs = ops.snapshots_to_observations(snapshot_scan(spark, f"{scratch}/api.json", fmt="json", time_field="time"))
+    (row,) = obs.collect()
+    assert (row.aircraft_id, row.callsign, row.observed_at, row.speed_ms) == ("e9c52d", "BVI4410", 1793596488, 242.66)
