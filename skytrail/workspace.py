@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import os
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -25,13 +26,21 @@ class WorkspaceNotConfigured(RuntimeError):
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` in this session, or
-    else the checkpoint folder set on its SparkContext."""
+    else the checkpoint folder set on its SparkContext.
+
+    A local session without either gets a temporary folder, which becomes its
+    checkpoint folder; on a cluster that would not be shared, so it is an error.
+    """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         try:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None  # a remote session has no SparkContext to ask
+        else:
+            if not root and spark.sparkContext.master.partition("[")[0] == "local":
+                spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="skytrail-"))
+                root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise WorkspaceNotConfigured(
             f"Set {CHECKPOINT_DIR_KEY} to a folder shared by the cluster; "
