@@ -95,8 +95,8 @@ BASE_RULES = ("few_words", "repeated_windows")
 def cascade_order(docs: DataFrame, text: str = "text", sample_rows: int = 1000) -> list[str]:
     """Names of the rules, most rejections per second first.
 
-    Costs and rejections come from at most ``sample_rows`` documents, measured
-    where they lie; only sums return. Ties keep the order of ``RULES``.
+    Costs and rejections come from about ``sample_rows`` documents, drawn and
+    measured where they lie; only sums return. Ties keep the order of ``RULES``.
     """
 
     def timed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +111,8 @@ def cascade_order(docs: DataFrame, text: str = "text", sample_rows: int = 1000)
             {"rule": list(RULES), "cost": list(cost.values()), "rejected": list(rejected.values())}
         )
 
-    sample = docs.select(F.col(text).cast("string")).limit(sample_rows)
+    share = sample_rows / max(1, docs.count())
+    sample = docs.select(F.col(text).cast("string")).where(F.rand(seed=42) < share)
     sums = (
         sample.mapInArrow(timed, "rule string, cost double, rejected long")
         .groupBy("rule")
