@@ -164,6 +164,6 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     size, words = F.col(names["size"]), F.col(names["taken"])
     copies = taken.where(words > 0).withColumn(copy, F.explode(F.sequence(F.lit(0), F.floor((words - 1) / size).cast("int"))))
     left = words - F.col(copy) * size
-    whole = copies.where(left >= size).select(*docs.columns)
-    parts = copies.where(left < size).withColumn(text, F.arrow_udf(first_words, "string")(F.col(text), left)).select(*docs.columns)
-    return whole.unionByName(parts)
+    # Only texts to cut go through Python.
+    part = F.arrow_udf(first_words, "string")(F.when(left < size, F.col(text)), left)
+    return copies.withColumn(text, F.when(left < size, part).otherwise(F.col(text))).select(*docs.columns)
