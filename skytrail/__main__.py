@@ -46,8 +46,23 @@ def _parser() -> argparse.ArgumentParser:
     snap.add_argument("--once", action="store_true")
     snap.add_argument("--every", help='start a micro-batch at this interval, such as "30 seconds"')
 
-    back = sub.add_parser("backfill", help="append all landed topic records to Bronze in one batch")
-    back.add_argument("--landed", required=True)
+    send = sub.add_parser("publish-snapshots", help="publish landed snapshots to the position topic, one message per state vector")
+    send.add_argument("--landed", required=True, help="folder of landed snapshots")
+    to = send.add_mutually_exclusive_group(required=True)
+    to.add_argument("--kafka", help="bootstrap servers")
+    to.add_argument("--records", help="folder for topic record files")
+    send.add_argument("--topic", default="positions.raw")
+    send.add_argument("--format", default="parquet", choices=["parquet", "json"])
+    send.add_argument("--time-field", default="captured_at", help='name of the response time field ("time" in the API)')
+    send.add_argument("--checkpoint", required=True)
+    send.add_argument("--once", action="store_true")
+    send.add_argument("--every", help='start a micro-batch at this interval, such as "30 seconds"')
+
+    back = sub.add_parser("backfill", help="append all topic records to Bronze in one batch")
+    old = back.add_mutually_exclusive_group(required=True)
+    old.add_argument("--kafka", help="bootstrap servers")
+    old.add_argument("--landed", help="folder of landed topic record files")
+    back.add_argument("--topic", default="positions.raw")
     back.add_argument("--bronze", required=True)
 
     ref = sub.add_parser("refresh", help="rebuild Silver, then Gold")
@@ -84,12 +99,13 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         landed_topic_scan,
         landed_topic_stream,
         snapshot_stream,
+        topic_batch,
         topic_source,
     )
     from skytrail.streaming import ProgressLog, micro_batch_run
 
     trigger = "available_now" if getattr(args, "once", False) else getattr(args, "every", None)
-    if args.command in ("ingest", "snapshots"):
+    if args.command in ("ingest", "snapshots", "publish-snapshots"):
         spark.streams.addListener(ProgressLog())
     if args.command == "ingest":
         records = (topic_source(spark, args.kafka, args.topic, args.starting_offsets) if args.kafka
@@ -99,8 +115,13 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
     elif args.command == "snapshots":
         stream = snapshot_stream(spark, args.landed, fmt=args.format, time_field=args.time_field)
         micro_batch_run(ingest.snapshot_stream_to_bronze(stream, args.bronze, args.checkpoint, trigger))
+    elif args.command == "publish-snapshots":
+        stream = snapshot_stream(spark, args.landed, fmt=args.format, time_field=args.time_field)
+        micro_batch_run(ingest.publish_snapshot_stream(stream, args.checkpoint, args.kafka, args.topic,
+                                                       args.records, trigger))
     elif args.command == "backfill":
-        print(ingest.backfill_bronze(landed_topic_scan(spark, args.landed), args.bronze))
+        records = topic_batch(spark, args.kafka, args.topic) if args.kafka else landed_topic_scan(spark, args.landed)
+        print(ingest.backfill_bronze(records, args.bronze))
     elif args.command == "refresh":
         built, gold = layers.refresh_layers(spark, args.bronze, args.silver, args.gold)
         c = built.counts

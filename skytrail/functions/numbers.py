@@ -9,14 +9,17 @@ from pyspark.sql import types as T
 # Decimal text: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. Anything looser (blanks, "1d", hex) is not a
 # number in the feed.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-NAN_TEXT = r"^[+-]?NaN$"
-POSITIVE_INFINITY_TEXT = r"^\+?Infinity$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NAN_TEXT = r"^[+-]?NaN\z"
+POSITIVE_INFINITY_TEXT = r"^\+?Infinity\z"
 NEGATIVE_INFINITY_TEXT = "-Infinity"
 
-# Decimal type used for exact means: 20 integer and 10 fractional digits per
-# value; Spark widens the running sum to 38 digits.
-EXACT_MEAN_TYPE = T.DecimalType(30, 10)
+# Decimal type used for exact means: 21 integer and 17 fractional digits, enough
+# for every digit of a speed in metres per second.
+EXACT_MEAN_TYPE = T.DecimalType(38, 17)
+# Doubles are averaged at this share of their size, so that no sum of finite
+# values overflows; a power of two changes no digit.
+MEAN_SHARE = 2.0**-64
 
 
 def _col(col: Column | str) -> Column:
@@ -49,7 +52,7 @@ def exact_mean(col: Column | str, scale: int = 2) -> Column:
 
     The values are averaged as decimals, so a mean such as 1.005 rounds to
     1.01 instead of falling to 1.00 through binary error. A group holding a
-    value no decimal can carry (an infinity, NaN, or a magnitude of 1e20 or
+    value no decimal can carry (an infinity, NaN, or a magnitude of 1e21 or
     more) takes the double mean instead, which is then +Infinity, -Infinity or
     NaN as IEEE arithmetic gives it. NULLs are ignored; a group of NULLs gives
     NULL. Every piece is a plain aggregate, so Spark combines it map-side.
@@ -62,7 +65,7 @@ def exact_mean(col: Column | str, scale: int = 2) -> Column:
             (F.count(as_decimal) == F.count(c)) & decimal_mean.isNotNull(),
             F.round(decimal_mean, scale).cast(T.DoubleType()),
         )
-        .otherwise(F.round(F.avg(c), scale))
+        .otherwise(F.round(F.avg(c * MEAN_SHARE) / MEAN_SHARE, scale))
     )
 
 
@@ -72,5 +75,5 @@ def exact_mean_sql(column: str, scale: int = 2) -> str:
     return (
         f"CASE WHEN count({dec}) = count({column}) AND try_avg({dec}) IS NOT NULL "
         f"THEN CAST(round(try_avg({dec}), {scale}) AS DOUBLE) "
-        f"ELSE round(avg({column}), {scale}) END"
+        f"ELSE round(avg({column} * {MEAN_SHARE!r}D) / {MEAN_SHARE!r}D, {scale}) END"
     )

@@ -15,14 +15,14 @@ from skytrail.jobs.sql import (
     UNICODE_BLANK_CLASS,
     USABLE_ROWS_PREDICATE,
 )
-from skytrail.jobs.tables import MESSAGES_TABLE, SNAPSHOTS_TABLE, table_file
+from skytrail.jobs.tables import MESSAGES_TABLE, SNAPSHOTS_TABLE, table_path
 from skytrail.operators import late_arrivals as late_arrival_counts
 from skytrail.plans import chains, ingest
 from skytrail.sources.layers import bronze_scan
 from skytrail.sources.snapshots import snapshot_scan, snapshot_stream
 from skytrail.sources.topic import POSITION_TOPIC, landed_topic_scan, landed_topic_stream
 from skytrail.streaming import micro_batch_run
-from skytrail.workspace import fresh_folder
+from skytrail.workspace import fresh_folder, layer_folder
 
 
 # Kafka brokers and topic for published messages, from the session
@@ -36,7 +36,7 @@ def snapshots_to_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     message per row: to Kafka when the session names brokers, otherwise as
     landed topic records in a fresh folder. Returns the rows."""
     ws = fresh_folder(spark, "snapshots_to_messages")
-    snapshots = snapshot_scan(spark, source_dir, glob=table_file(SNAPSHOTS_TABLE))
+    snapshots = snapshot_scan(spark, table_path(source_dir, SNAPSHOTS_TABLE))
     observations = ingest.snapshots_to_messages(snapshots)
     landed = ingest.publish_observations(
         observations,
@@ -65,10 +65,10 @@ FROM (SELECT captured_at, unnest(states) AS s FROM state_snapshots) vectors
 
 
 def snapshot_stream_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the landed snapshots into a fresh Bronze layer with a checkpoint,
+    """Stream the landed snapshots into the job's Bronze layer with a checkpoint,
     until caught up; returns Bronze as written."""
-    ws = fresh_folder(spark, "snapshot_stream_to_bronze")
-    stream = snapshot_stream(spark, source_dir, glob=table_file(SNAPSHOTS_TABLE))
+    ws = layer_folder(spark, "snapshot_stream_to_bronze")
+    stream = snapshot_stream(spark, table_path(source_dir, SNAPSHOTS_TABLE))
     query = ingest.snapshot_stream_to_bronze(
         stream, f"{ws}/bronze", f"{ws}/checkpoints/bronze", trigger="available_now"
     )
@@ -80,10 +80,10 @@ STREAMED_SNAPSHOTS_SQL = DECODED_SNAPSHOTS_SQL
 
 
 def ingest_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the landed topic records into a fresh Bronze layer with a
+    """Stream the landed topic records into the job's Bronze layer with a
     checkpoint, until caught up; returns Bronze as written."""
-    ws = fresh_folder(spark, "ingest_bronze")
-    stream = landed_topic_stream(spark, source_dir, glob=table_file(MESSAGES_TABLE))
+    ws = layer_folder(spark, "ingest_bronze")
+    stream = landed_topic_stream(spark, table_path(source_dir, MESSAGES_TABLE))
     query = ingest.ingest_bronze(stream, f"{ws}/bronze", f"{ws}/checkpoints/bronze", trigger="available_now")
     micro_batch_run(query)
     return bronze_scan(spark, f"{ws}/bronze")
@@ -96,7 +96,7 @@ def backfill_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append all landed topic records to a fresh Bronze layer in one batch;
     returns Bronze as written."""
     ws = fresh_folder(spark, "backfill_bronze")
-    records = landed_topic_scan(spark, source_dir, glob=table_file(MESSAGES_TABLE))
+    records = landed_topic_scan(spark, table_path(source_dir, MESSAGES_TABLE))
     ingest.backfill_bronze(records, f"{ws}/bronze")
     return bronze_scan(spark, f"{ws}/bronze")
 
@@ -107,7 +107,7 @@ BACKFILLED_MESSAGES_SQL = MESSAGE_OBSERVATIONS_SQL
 def snapshots_to_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed snapshots into Bronze, then Silver and Gold; returns Gold as written."""
     ws = fresh_folder(spark, "snapshots_to_gold")
-    snapshots = snapshot_scan(spark, source_dir, glob=table_file(SNAPSHOTS_TABLE))
+    snapshots = snapshot_scan(spark, table_path(source_dir, SNAPSHOTS_TABLE))
     _, gold = chains.snapshots_to_gold(spark, snapshots, f"{ws}/bronze", f"{ws}/silver", f"{ws}/gold")
     return gold
 
@@ -133,8 +133,8 @@ SELECT * FROM gold
 def messages_to_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the landed topic records into Bronze until caught up, then
     rebuild Silver and Gold; returns Gold as written."""
-    ws = fresh_folder(spark, "messages_to_gold")
-    stream = landed_topic_stream(spark, source_dir, glob=table_file(MESSAGES_TABLE))
+    ws = layer_folder(spark, "messages_to_gold")
+    stream = landed_topic_stream(spark, table_path(source_dir, MESSAGES_TABLE))
     _, gold = chains.messages_to_gold(
         spark, stream, f"{ws}/bronze", f"{ws}/checkpoints/bronze", f"{ws}/silver", f"{ws}/gold"
     )
@@ -163,7 +163,7 @@ def late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per hour of record time: landed topic records, those with an
     observation time, those more than five minutes behind it, and the
     largest lag in seconds."""
-    records = landed_topic_scan(spark, source_dir, glob=table_file(MESSAGES_TABLE))
+    records = landed_topic_scan(spark, table_path(source_dir, MESSAGES_TABLE))
     return late_arrival_counts(records, limit_s=300, bucket_s=3600)
 
 

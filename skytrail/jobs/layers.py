@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytrail import operators as ops
 from skytrail.jobs.sql import GOLD_FROM_SILVER, SILVER_FROM_BRONZE
@@ -74,10 +75,12 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     content) and return what the table holds afterwards."""
     ws = fresh_folder(spark, "publish_gold")
     gold_path = f"{ws}/gold"
-    layers.refresh_layers(spark, table_path(source_dir, BRONZE_TABLE), f"{ws}/silver", gold_path)
+    _, gold = layers.refresh_layers(spark, table_path(source_dir, BRONZE_TABLE), f"{ws}/silver", gold_path)
+    first, last = gold.agg(F.min("last_seen_at"), F.max("last_seen_at")).first()
     url, table, props = serving_target(spark)
     layers.publish_gold(spark, gold_path, url, table, props)
-    return jdbc_read(spark, url, table, props, SUMMARY_SCHEMA)
+    split = None if first is None else ("last_seen_at", first, last)
+    return jdbc_read(spark, url, table, props, SUMMARY_SCHEMA, split)
 
 
 PUBLISHED_GOLD_ROWS_SQL = GOLD_ROWS_SQL

@@ -21,7 +21,7 @@ from skytrail.jobs.sql import (
     TWO_PLACE_MEAN_SPEED,
     UNICODE_BLANK_CLASS,
 )
-from skytrail.jobs.tables import BRONZE_TABLE, MESSAGES_TABLE, SNAPSHOTS_TABLE, bronze, table_file, table_path
+from skytrail.jobs.tables import BRONZE_TABLE, MESSAGES_TABLE, SNAPSHOTS_TABLE, bronze, table_path
 from skytrail.plans import reports
 from skytrail.schema import GOLD_KEY, MESSAGE_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from skytrail.sources import layers as layer_io
@@ -30,7 +30,7 @@ from skytrail.sources import topic as topic_io
 
 
 def _snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
-    return snapshot_io.snapshot_scan(spark, source_dir, glob=table_file(SNAPSHOTS_TABLE))
+    return snapshot_io.snapshot_scan(spark, table_path(source_dir, SNAPSHOTS_TABLE))
 
 
 def _vectors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def _vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return topic_io.landed_topic_scan(spark, source_dir, glob=table_file(MESSAGES_TABLE))
+    return topic_io.landed_topic_scan(spark, table_path(source_dir, MESSAGES_TABLE))
 
 
 def _silver(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,12 +11,9 @@ MESSAGES_TABLE = "position_messages"
 SNAPSHOTS_TABLE = "state_snapshots"
 
 
-def table_file(name: str) -> str:
-    return f"{name}.parquet"
-
-
 def table_path(source_dir: str, name: str) -> str:
-    return f"{source_dir.rstrip('/')}/{table_file(name)}"
+    """A table's path: a single Parquet file or a folder of part files."""
+    return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
 def bronze(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -81,12 +81,20 @@ def snapshots_to_observations(snapshots: DataFrame, callsign_default: str | None
     ).select(*OBSERVATION_COLUMNS)
 
 
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
 def _exact_text_field(parsed: Column, payload: Column, wire: str) -> Column:
     # Spark renders a number found in a text field anew (12.50 becomes
     # "12.5"); the field's own text is taken from the payload instead. Only
-    # values that start like a number are looked up again.
+    # values that are a JSON number as a whole are looked up again. A bare NaN
+    # or Infinity comes with quotation marks, which are dropped.
     raw = F.regexp_extract(payload, f'"{wire}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)\\s*[,}}]', 1)
-    return F.when(parsed.rlike("^-?[0-9]") & (raw != ""), raw).otherwise(parsed)
+    return (
+        F.when(parsed.rlike(JSON_NUMBER) & (raw != ""), raw)
+        .when(parsed.rlike(r'^"[+-]?(NaN|INF|Infinity)"\z'), F.btrim(parsed, F.lit('"')))
+        .otherwise(parsed)
+    )
 
 
 def _strict_number_field(parsed: Column, payload: Column, wire: str) -> Column:

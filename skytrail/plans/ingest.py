@@ -7,8 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytrail.operators import messages_to_observations, snapshots_to_observations
 from skytrail.sources.layers import layer_append
-from skytrail.sources.topic import POSITION_TOPIC, land_records, observations_to_records, topic_publish
+from skytrail.sources.topic import (
+    POSITION_TOPIC,
+    kafka_writer_options,
+    land_records,
+    observations_to_records,
+    topic_publish,
+    topic_records,
+)
 from skytrail.streaming import stream_append
+from skytrail.streaming.sink import trigger_options
 
 
 def snapshots_to_messages(snapshots: DataFrame) -> DataFrame:
@@ -75,3 +83,26 @@ def backfill_bronze(records: DataFrame, bronze_path: str) -> str:
     """Append every given topic record to Bronze in one batch, as a new
     sub-folder that no other writer touches. Returns that sub-folder."""
     return layer_append(messages_to_observations(records), bronze_path, "backfill")
+
+
+def publish_snapshot_stream(
+    snapshots: DataFrame,
+    checkpoint: str,
+    servers: str | None = None,
+    topic: str = POSITION_TOPIC,
+    landing_path: str | None = None,
+    trigger: str | None = None,
+) -> StreamingQuery:
+    """Publish newly landed snapshots continuously, one keyless message per state vector.
+
+    To Kafka when ``servers`` is given, otherwise as record files under
+    ``landing_path``. After a stop the checkpoint lets the query go on with the
+    snapshots not yet published; Kafka may then hold the last batch twice.
+    """
+    records = observations_to_records(snapshots_to_observations(snapshots), topic)
+    if not servers:
+        if not landing_path:
+            raise ValueError("Give Kafka servers or a landing path for the messages")
+        return stream_append(topic_records(records, topic), landing_path, checkpoint, trigger)
+    writer = records.writeStream.format("kafka").options(**kafka_writer_options(servers, topic))
+    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger_options(trigger) or {"processingTime": "0 seconds"})).start()

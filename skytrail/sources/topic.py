@@ -77,19 +77,23 @@ def topic_publish(observations: DataFrame, servers: str, topic: str = POSITION_T
     records.write.format("kafka").options(**kafka_writer_options(servers, topic, **extra)).save()
 
 
-def land_records(records: DataFrame, path: str, topic: str = POSITION_TOPIC) -> str:
-    """Land topic records as Parquet in a new sub-folder of ``path`` (the
-    file-based stand-in for a broker). Returns the sub-folder."""
+def topic_records(records: DataFrame, topic: str = POSITION_TOPIC) -> DataFrame:
+    """``records`` with all columns of a topic record, those it lacks as NULL."""
     if "topic" not in records.columns:
         records = records.withColumn("topic", F.lit(topic))
-    landed = records.select(
+    return records.select(
         *[
             (F.col(f.name) if f.name in records.columns else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in TOPIC_RECORD_SCHEMA.fields
         ]
     )
+
+
+def land_records(records: DataFrame, path: str, topic: str = POSITION_TOPIC) -> str:
+    """Land topic records as Parquet in a new sub-folder of ``path`` (the
+    file-based stand-in for a broker). Returns the sub-folder."""
     target = f"{path.rstrip('/')}/records-{uuid.uuid4().hex[:16]}"
-    landed.write.mode("errorifexists").option("compression", LAYER_COMPRESSION).parquet(target)
+    topic_records(records, topic).write.mode("errorifexists").option("compression", LAYER_COMPRESSION).parquet(target)
     return target
 
 

@@ -11,4 +11,4 @@ def sql_view(df: DataFrame, name: str, sql: str | None = None) -> DataFrame:
     df.createOrReplaceTempView(name)
     if sql is None:
         return df.sparkSession.table(name)
-    return df.sparkSession.sql(sql.format(view=name))
+    return df.sparkSession.sql(sql.replace("{view}", name))

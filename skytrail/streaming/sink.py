@@ -13,7 +13,6 @@ replayable source and the checkpoint, every record lands exactly once.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable
 
@@ -24,29 +23,34 @@ from skytrail.sources.layers import LAYER_COMPRESSION
 from skytrail.workspace import write_committed
 
 
-def _stream_tag(checkpoint: str) -> str:
-    # Stable for one checkpoint across restarts, distinct between checkpoints.
-    return "stream-" + hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:12]
+def _query_id(batch: DataFrame) -> str:
+    """Id of the streaming query that ``batch`` belongs to.
+
+    Its checkpoint keeps it, so it is the same after a restart, however the
+    checkpoint's path is spelt, and a new one when a lost checkpoint is made anew.
+    """
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not query_id:
+        raise RuntimeError("Batches can only be written from inside a streaming query")
+    return query_id
 
 
 def batch_folder_writer(
     path: str,
-    checkpoint: str,
     fmt: str = "parquet",
     compression: str | None = LAYER_COMPRESSION,
     files_per_batch: int | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing batch ``n`` to ``path/<stream>-<n>``.
+    """``foreachBatch`` function writing batch ``n`` to ``path/stream-<query id>-<n>``.
 
     ``files_per_batch`` caps the files each batch writes (a coalesce, no
     shuffle): a topic with many partitions and frequent triggers would
     otherwise leave many small files for every later rebuild to list.
     """
-    tag = _stream_tag(checkpoint)
     root = path.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{root}/{tag}-{batch_id:012d}"
+        target = f"{root}/stream-{_query_id(batch)}-{batch_id:012d}"
         spark = batch.sparkSession
         if write_committed(spark, target):
             return
@@ -88,7 +92,7 @@ def stream_append(
     The checkpoint records the source offsets of each batch; after a stop the
     query resumes where it left off, without losing or repeating records.
     """
-    sink = batch_folder_writer(path, checkpoint, files_per_batch=files_per_batch)
+    sink = batch_folder_writer(path, files_per_batch=files_per_batch)
     writer = stream.writeStream.foreachBatch(sink).option(
         "checkpointLocation", checkpoint
     )
@@ -101,12 +105,18 @@ def stream_append(
 
 
 def micro_batch_run(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
-    """Wait for a query to finish (an ``available_now`` run) or for the timeout,
-    and surface its failure, if any, as an exception."""
+    """Wait for a query to finish (an ``available_now`` run), and surface its
+    failure, if any, as an exception.
+
+    A query still running after ``timeout_s`` is stopped and raises
+    ``TimeoutError``, so that nothing is built from part of its input; it goes on
+    from its checkpoint when started again.
+    """
     if timeout_s is None:
         query.awaitTermination()
-    else:
-        query.awaitTermination(timeout_s)
+    elif not query.awaitTermination(timeout_s):
+        query.stop()
+        raise TimeoutError(f"Streaming query {query.name or query.id} had not caught up after {timeout_s} s")
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"Streaming query {query.name or query.id} failed: {err}")

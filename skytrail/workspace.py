@@ -18,6 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+# Where streaming jobs keep their layers and checkpoints from run to run.
+LAYERS_DIR_KEY = "spark.skytrail.layers.dir"
 
 
 class WorkspaceNotConfigured(RuntimeError):
@@ -57,6 +59,13 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return folder
 
 
+def layer_folder(spark: SparkSession, name: str) -> str:
+    """The lasting folder of a job's layers and checkpoint below the one that
+    ``spark.skytrail.layers.dir`` names; without that setting, a fresh folder."""
+    root = spark.conf.get(LAYERS_DIR_KEY, None)
+    return f"{root.rstrip('/')}/{name}" if root else fresh_folder(spark, name)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through Spark's own file listing (no
     job runs; any file system Spark reads works, over Spark Connect too)."""

@@ -1,5 +1,3 @@
-import argparse
-
 from skytrail.__main__ import _parser, run
 from skytrail.schema import OBSERVATION_SCHEMA
 from tests.test_cleaning import EDGE_ROWS
@@ -18,7 +16,6 @@ def test_refresh_and_report_commands(spark, scratch, capsys):
     assert "top_countries" in out and "highest_observations" in out and "fastest_countries" in out
     run(_parser().parse_args(["inspect", "--bronze", bronze, "--rows", "3"]), spark)
     assert "Bronze rows: 15" in capsys.readouterr().out
-    assert isinstance(args, argparse.Namespace)
 
 
 def test_backfill_and_publish_commands(spark, scratch, capsys):
@@ -74,3 +71,16 @@ def test_report_on_missing_silver_fails_clearly(spark, scratch):
 def test_interval_trigger_is_parsed():
     args = _parser().parse_args(["ingest", "--landed", "x", "--bronze", "b", "--checkpoint", "c", "--every", "30 seconds"])
     assert args.every == "30 seconds" and not args.once
+
+
+def test_snapshots_are_published_once_each(spark, scratch):
+    from skytrail.schema import SNAPSHOT_SCHEMA
+    from skytrail.sources import landed_topic_scan
+
+    vector = ["p1", " P1 ", "Peru", "1", "2", "-77.5", "-12.25", "3000", "false", "150.5"]
+    command = ["publish-snapshots", "--landed", f"{scratch}/landed", "--records", f"{scratch}/topic",
+               "--checkpoint", f"{scratch}/ck", "--once"]
+    for snapshot_id, expected in ((1, 2), (2, 4)):
+        spark.createDataFrame([(snapshot_id, 500, [vector] * 2)], SNAPSHOT_SCHEMA).write.mode("append").parquet(f"{scratch}/landed")
+        run(_parser().parse_args(command), spark)
+        assert landed_topic_scan(spark, f"{scratch}/topic").count() == expected

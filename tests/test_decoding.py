@@ -138,7 +138,6 @@ def test_records_are_keyless_json(spark):
     doc = json.loads(rec.value.decode("utf-8"))
     assert list(doc) == ["id_vuelo", "callsign", "pais", "longitud", "latitud", "altitud", "velocidad", "timestamp"]
     assert re.fullmatch(r"\{.*\}", rec.value.decode("utf-8"))
-    assert F is not None
 
 
 def test_published_messages_round_trip(spark, data_dir, scratch):

@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from skytrail.jobs import bronze as jb
+from skytrail.jobs import feed as jf
 from skytrail.jobs import ingest as ji
 from skytrail.jobs import layers as jl
 from skytrail.jobs import reports as jr
@@ -58,6 +59,10 @@ CASES = [
     (js.flatten_struct, js.PAYLOAD_FIELDS_SQL),
     (js.select_columns, js.RENAMED_FIELDS_SQL),
     (js.round_measure, js.ROUNDED_SPEEDS_SQL),
+    (jf.topic_loss_audit, jf.TOPIC_LOSSES_SQL),
+    (jf.bronze_freshness, jf.AIRCRAFT_LAG_SQL),
+    (jf.flight_log, jf.FLIGHTS_SQL),
+    (jf.publish_snapshot_stream, ji.DECODED_SNAPSHOTS_SQL),
 ]
 
 

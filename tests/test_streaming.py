@@ -1,7 +1,6 @@
 import glob
 import os
 
-from pyspark.sql import functions as F
 
 from skytrail import operators as ops
 from skytrail.plans.ingest import backfill_bronze, ingest_bronze, snapshot_stream_to_bronze
@@ -84,7 +83,7 @@ def test_snapshot_stream_equals_batch(spark, scratch):
     micro_batch_run(query)
     streamed = bronze_scan(spark, f"{scratch}/bronze").collect()
     assert bag(streamed) == bag(ops.snapshots_to_observations(snaps).collect())
-    assert len(streamed) == 3 and F is not None
+    assert len(streamed) == 3
 
 
 def test_landed_stream_start_position(spark, scratch):
@@ -175,5 +174,5 @@ def test_stream_jobs_leave_no_running_query(spark, data_dir):
 
     folder = f"{data_dir}/sf0.001"
     for job in (ingest_jobs.ingest_bronze, ingest_jobs.snapshot_stream_to_bronze, ingest_jobs.messages_to_gold):
-        assert job(spark, folder).count() >= 0
+        assert job(spark, folder).count() > 0
     assert not [q for q in spark.streams.active if q.isActive]

@@ -40,6 +40,8 @@ def test_missing_shared_root_is_reported():
                 return default
 
         class sparkContext:
+            master = "spark://cluster:7077"
+
             @staticmethod
             def getCheckpointDir():
                 return None
