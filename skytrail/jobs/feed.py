@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skytrail import operators as ops
-from skytrail.jobs.sql import SILVER_FROM_BRONZE
+from skytrail.jobs.sql import (
+    AIRBORNE_PREDICATE,
+    MESSAGE_OBSERVATIONS_SQL,
+    SILVER_FROM_BRONZE,
+    SPOILT_RECORDS_SQL,
+    USABLE_ROWS_PREDICATE,
+)
 from skytrail.jobs.tables import MESSAGES_TABLE, SNAPSHOTS_TABLE, bronze, table_path
 from skytrail.operators import feed, messages_to_observations
 from skytrail.plans import chains, ingest
-from skytrail.sources.layers import LAYER_COMPRESSION
+from skytrail.sources.layers import LAYER_COMPRESSION, layer_append
 from skytrail.sources.snapshots import snapshot_stream
 from skytrail.sources.topic import landed_topic_scan, landed_topic_stream
-from skytrail.streaming import micro_batch_run
-from skytrail.workspace import layer_folder, write_committed
+from skytrail.streaming import micro_batch_run, stream_append
+from skytrail.workspace import fresh_folder, layer_folder, write_committed
 
 
 def topic_loss_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,3 +100,37 @@ def catch_up_layers(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, records, f"{folder}/bronze", f"{folder}/checkpoint", f"{folder}/silver", f"{folder}/gold"
     )
     return gold
+
+
+def live_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Follow the topic until caught up, counting the different aircraft of each
+    country in the air in each hour; returns the counts so far."""
+    folder = layer_folder(spark, "live_traffic")
+    records = landed_topic_stream(spark, table_path(source_dir, MESSAGES_TABLE))
+    micro_batch_run(
+        stream_append(
+            feed.live_traffic(records), f"{folder}/updates", f"{folder}/checkpoint", "available_now", output_mode="update"
+        )
+    )
+    updates = spark.read.schema("hour_start long, country string, aircraft long").option("recursiveFileLookup", "true")
+    return feed.newest_traffic(updates.parquet(f"{folder}/updates"))
+
+
+HOURLY_AIRCRAFT_SQL = f"""
+SELECT observed_at - ((observed_at % 3600) + 3600) % 3600 AS hour_start, country, count(DISTINCT aircraft_id) AS aircraft
+FROM ({MESSAGE_OBSERVATIONS_SQL}) observations
+WHERE {USABLE_ROWS_PREDICATE} AND {AIRBORNE_PREDICATE} AND aircraft_id IS NOT NULL AND observed_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def quarantine_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the topic records that Bronze can't hold in full to a quarantine
+    table of their own, bytes unchanged; returns that table."""
+    records = landed_topic_scan(spark, table_path(source_dir, MESSAGES_TABLE))
+    return spark.read.parquet(
+        layer_append(feed.spoilt_messages(records), fresh_folder(spark, "quarantine_messages"), "quarantine")
+    )
+
+
+QUARANTINED_RECORDS_SQL = SPOILT_RECORDS_SQL

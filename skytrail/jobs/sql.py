@@ -94,8 +94,10 @@ def _time_field(name: str) -> str:
 
 
 _PARSED_RECORDS = (
-    f"(SELECT CASE WHEN json_valid(p) AND json_type(p) = 'OBJECT' THEN p::JSON END AS j, record_time "
-    f"FROM (SELECT {_PAYLOAD} AS p, timestamp AS record_time FROM position_messages) payloads) parsed"
+    f"(SELECT CASE WHEN json_valid(p) AND json_type(p) = 'OBJECT' THEN p::JSON END AS j, record_time, "
+    f'topic, "partition", "offset", value '
+    f'FROM (SELECT {_PAYLOAD} AS p, timestamp AS record_time, topic, "partition", "offset", value '
+    f"FROM position_messages) payloads) parsed"
 )
 
 MESSAGE_FIELDS_SQL = f"""
@@ -122,3 +124,19 @@ FROM (SELECT CAST(floor(epoch(record_time)) AS BIGINT) AS received, {_time_field
       FROM {_PARSED_RECORDS}) timed
 GROUP BY 1
 """
+
+
+def _lost_field(name: str) -> str:
+    typed = _time_field(name) if name == "timestamp" else _number_field(name)
+    return f"CASE WHEN json_type(json_extract(j, '$.{name}')) <> 'NULL' AND ({typed}) IS NULL THEN '{name}' END"
+
+
+_LOST_FIELDS = ", ".join(_lost_field(name) for name in ("longitud", "latitud", "altitud", "velocidad", "timestamp"))
+
+# Records that are no JSON object, or hold something else in a number field.
+SPOILT_RECORDS_SQL = f"""
+SELECT DISTINCT topic, "partition", "offset", value, lost_fields
+FROM (SELECT *, CASE WHEN j IS NOT NULL THEN list_filter([{_LOST_FIELDS}], lambda x: x IS NOT NULL) END AS lost_fields
+      FROM {_PARSED_RECORDS}) marked
+WHERE lost_fields IS NULL OR len(lost_fields) > 0
+"""

@@ -1,11 +1,19 @@
-"""Watching the feed: lost records, silent aircraft, and flights in the clean history."""
+"""Watching the feed: lost and spoilt records, silent aircraft, live traffic, and flights in the clean history."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from skytrail.schema import GOLD_KEY
+from skytrail.functions import decode_payload, parse_json
+from skytrail.operators.cleaning import drop_incomplete, filter_airborne
+from skytrail.operators.shaping import message_fields, messages_to_observations
+from skytrail.schema import GOLD_KEY, MESSAGE_FIELDS, MESSAGE_SCHEMA
+
+# Message fields that hold a number, in the order of the message.
+_NUMBER_FIELDS = [wire for wire, _ in MESSAGE_FIELDS if MESSAGE_SCHEMA[wire].dataType != T.StringType()]
+_BROKEN = "_broken"
 
 
 def topic_loss_audit(records: DataFrame) -> DataFrame:
@@ -79,3 +87,54 @@ def flight_log(silver: DataFrame, gap_s: int = 1800, part_s: int = 21_600) -> Da
         "max_altitude_m",
         "sightings",
     )
+
+
+def live_traffic(records: DataFrame, bucket_s: int = 3600) -> DataFrame:
+    """Different aircraft in the air per bucket of observation time and country.
+
+    Made for a stream of topic records in update mode: each aircraft counts when
+    it is first seen in its bucket, so repeated records change nothing and late
+    ones count where they belong. There is no watermark, hence the state keeps one
+    row per aircraft, bucket and country for as long as the query lives.
+    Observations without an aircraft or a time are left out.
+    """
+    flying = filter_airborne(drop_incomplete(messages_to_observations(records)))
+    start = F.col("observed_at") - F.pmod("observed_at", F.lit(bucket_s))
+    seen = flying.where("aircraft_id is not null and observed_at is not null").select(
+        start.alias("hour_start"), "country", "aircraft_id"
+    )
+    return seen.dropDuplicates().groupBy("hour_start", "country").agg(F.count("*").alias("aircraft"))
+
+
+def newest_traffic(updates: DataFrame) -> DataFrame:
+    """Present counts from all updates that ``live_traffic`` gave: counts only rise, so the largest is the newest."""
+    return updates.groupBy("hour_start", "country").agg(F.max("aircraft").alias("aircraft"))
+
+
+def spoilt_messages(records: DataFrame) -> DataFrame:
+    """Topic records whose content an observation loses, with their original bytes.
+
+    ``lost_fields`` names the number fields that hold something other than a
+    number of their type. It is NULL for a record that is no JSON object at all.
+    Copies of a record, equal in topic, partition and offset, give one row; only
+    spoilt records are shuffled for that.
+    """
+    texts = T.StructType([T.StructField(name, T.StringType()) for name in (*_NUMBER_FIELDS, _BROKEN)])
+    payload = decode_payload("value")
+    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": _BROKEN}
+    parsed = records.select(
+        "topic", "partition", "offset", "value",
+        payload.alias("payload"),
+        parse_json(payload).alias("message"),
+        F.from_json(payload, texts, options).alias("texts"),
+    )
+    typed = message_fields(F.col("message"), F.col("payload"))
+    lost = F.array_compact(
+        F.array(*[F.when(F.col(f"texts.{name}").isNotNull() & typed[name].isNull(), name) for name in _NUMBER_FIELDS])
+    )
+    unreadable = F.col("texts").isNull() | F.col(f"texts.{_BROKEN}").isNotNull()
+    nothing = F.lit(None).cast("array<string>")
+    # Exploding an array of one or no row filters without parsing a payload twice.
+    spoilt = F.when(unreadable, F.array(nothing)).when(F.size(lost) > 0, F.array(lost))
+    marked = parsed.select("topic", "partition", "offset", "value", F.explode(spoilt).alias("lost_fields"))
+    return marked.dropDuplicates(["topic", "partition", "offset"])

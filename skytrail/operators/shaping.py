@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skytrail.functions import (
     decode_payload,
@@ -82,17 +83,23 @@ def snapshots_to_observations(snapshots: DataFrame, callsign_default: str | None
 
 
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# How Spark renders the bare words for numbers in a text field.
+BARE_WORDS = ('"NaN"', '"INF"', '"+INF"', '"-INF"', '"Infinity"', '"+Infinity"', '"-Infinity"')
 
 
 def _exact_text_field(parsed: Column, payload: Column, wire: str) -> Column:
     # Spark renders a number found in a text field anew (12.50 becomes
     # "12.5"); the field's own text is taken from the payload instead. Only
-    # values that are a JSON number as a whole are looked up again. A bare NaN
-    # or Infinity comes with quotation marks, which are dropped.
-    raw = F.regexp_extract(payload, f'"{wire}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)\\s*[,}}]', 1)
+    # values that look like a JSON number are looked up again: the field read as
+    # a number tells a bare number from a quoted one, and its value tells it from
+    # a field of the same name in a nested object. A bare NaN or Infinity comes
+    # with quotation marks, which are dropped.
+    number = parse_json(payload, T.StructType([T.StructField(wire, T.DoubleType())])).getField(wire)
+    texts = F.regexp_extract_all(payload, F.lit(f'"{wire}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)\\s*[,}}]'), F.lit(1))
+    own = F.get(F.filter(texts, lambda text: text.try_cast("double") == number), F.lit(0))
     return (
-        F.when(parsed.rlike(JSON_NUMBER) & (raw != ""), raw)
-        .when(parsed.rlike(r'^"[+-]?(NaN|INF|Infinity)"\z'), F.btrim(parsed, F.lit('"')))
+        F.when(parsed.rlike(JSON_NUMBER), F.coalesce(own, parsed))
+        .when(parsed.isin(*BARE_WORDS), F.btrim(parsed, F.lit('"')))
         .otherwise(parsed)
     )
 
@@ -105,24 +112,32 @@ def _strict_number_field(parsed: Column, payload: Column, wire: str) -> Column:
     return F.when((F.abs(parsed) == F.lit(float("inf"))) & quoted_inf, F.lit(None).cast("double")).otherwise(parsed)
 
 
+def message_fields(message: Column, payload: Column) -> dict[str, Column]:
+    """Typed value of every message field by its wire name, from the parsed
+    ``message`` and the ``payload`` text it was parsed from."""
+    fields = {}
+    for wire, _ in MESSAGE_FIELDS:
+        field = message.getField(wire)
+        kind = MESSAGE_SCHEMA[wire].dataType.typeName()
+        if kind == "string":
+            field = _exact_text_field(field, payload, wire)
+        elif kind == "double":
+            field = _strict_number_field(field, payload, wire)
+        fields[wire] = field
+    return fields
+
+
 def messages_to_observations(records: DataFrame, value: str = "value") -> DataFrame:
     """Observation rows from topic records: one per record.
 
     The payload is decoded as UTF-8 and parsed once against the fixed message
     schema; malformed payloads become rows of NULLs rather than errors. Only
     the payload column is read, so record keys, offsets and times are pruned.
+    The message passes through ``explode``, past which Spark pushes no filter: a
+    later filter on its fields would otherwise parse it again for each of them.
     """
     payload = decode_payload(value)
-    parsed = records.select(payload.alias("_payload"), parse_json(payload, MESSAGE_SCHEMA).alias("message"))
-    p = F.col("_payload")
-    fields = []
-    for wire, name in MESSAGE_FIELDS:
-        field = F.col(f"message.{wire}")
-        kind = MESSAGE_SCHEMA[wire].dataType.typeName()
-        if kind == "string":
-            field = _exact_text_field(field, p, wire)
-        elif kind == "double":
-            field = _strict_number_field(field, p, wire)
-        fields.append(field.alias(wire))
-    flat = parsed.select(*fields)
+    parsed = records.select(payload.alias("_payload"), F.explode(F.array(parse_json(payload))).alias("message"))
+    fields = message_fields(F.col("message"), F.col("_payload"))
+    flat = parsed.select(*[field.alias(wire) for wire, field in fields.items()])
     return select_columns(flat, dict(MESSAGE_FIELDS))

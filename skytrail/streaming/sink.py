@@ -86,14 +86,16 @@ def stream_append(
     trigger: str | None = None,
     query_name: str | None = None,
     files_per_batch: int | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query appending every micro-batch of ``stream`` to ``path``.
 
     The checkpoint records the source offsets of each batch; after a stop the
     query resumes where it left off, without losing or repeating records.
+    With ``output_mode="update"`` an aggregate's changed rows are appended.
     """
     sink = batch_folder_writer(path, files_per_batch=files_per_batch)
-    writer = stream.writeStream.foreachBatch(sink).option(
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(sink).option(
         "checkpointLocation", checkpoint
     )
     opts = trigger_options(trigger)

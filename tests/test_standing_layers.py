@@ -120,6 +120,8 @@ def test_flights_are_joined_across_parts(spark):
     "payload,callsign",
     [
         ('{"meta":{"callsign":9},"callsign":"123AB"}', "123AB"),
+        ('{"meta":{"callsign":9},"callsign":"12"}', "12"),
+        ('{"meta":{"callsign":9},"callsign":12.50}', "12.50"),
         ('{"callsign":12.50}', "12.50"),
         ('{"callsign":NaN}', "NaN"),
         ('{"callsign":"12.50"}', "12.50"),
