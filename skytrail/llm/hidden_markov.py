@@ -1,15 +1,16 @@
 """Scoring texts with a hidden Markov language model trained on the corpus.
 
-States emit word classes: frequent words are classes of their own, and all
-others share classes by their ending. Given its class, a word has the smoothed
-share of its count in it. Expected counts of the forward-backward recursion are
-summed over all partitions in every round of training. A text's probability is
-exact: the forward recursion over the whole text, scaled at every word, times the
-words' shares in their classes, with the end of the text as a last token.
-
-Counts of all words are a table, not a dictionary in memory. Workers hold only
-the words above a count that at most ``KNOWN_WORDS`` words reach; the others'
-counts come by a join.
+Training learns the states from word classes: frequent words are classes of their
+own, and all others share classes by their ending. Expected counts of the
+forward-backward recursion are summed over all partitions in every round. Then
+every word of the training texts gets probabilities of its own in the states: its
+expected count in each, smoothed by its class. A text's probability is exact: the
+forward recursion over the whole text, scaled at every word, with the end of the
+text as a last token.
+
+Counts of all words, in all and by state, are tables, not dictionaries in memory.
+Workers hold only the words above a count that at most ``KNOWN_WORDS`` words
+reach; what is known of the others comes by a join.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ CLASSES = END_CLASS + 1
 END = b"\n"  # stands for the end of a text: no word holds it
 WINDOW = 64
 COUNTED_AT_ONCE = 500_000
+UNIT = 65536  # expected counts of words are kept as whole multiples of 1 / UNIT
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -76,6 +78,13 @@ class Vocabulary:
         """Every word with this count or a higher one is among ``words``."""
         return int(self.counts.min()) if len(self.counts) else 1
 
+    @property
+    def classes(self) -> np.ndarray:
+        """Class of each token number: the frequent words, any other word by its ending, the end."""
+        own = min(len(self.words), OWN_CLASSES)
+        shared = [ending_class(word) for word in self.words[own:]]
+        return np.r_[np.arange(own), np.array(shared, np.int64), np.arange(OWN_CLASSES, CLASSES)]
+
     @property
     def priors(self) -> np.ndarray:
         """Share of each class in all tokens, never zero."""
@@ -96,8 +105,7 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
         lowest = at
     frequent = [] if lowest is None else words.where(level >= lowest).collect()
     frequent = sorted(((-r.n, bytes(r.word)) for r in frequent))
-    ending = F.lit(OWN_CLASSES) + F.crc32(F.expr(f"substring(word, -least({ENDING_BYTES}, length(word)), {ENDING_BYTES})")) % ENDING_CLASSES
-    sums = counts.groupBy(F.when(F.col("word") == END, END_CLASS).otherwise(ending).alias("class"))
+    sums = counts.groupBy(F.when(F.col("word") == END, END_CLASS).otherwise(ending_column()).alias("class"))
     tokens, distinct = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
     for r in sums.agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         tokens[r["class"]], distinct[r["class"]] = r.n, r.words
@@ -113,21 +121,25 @@ def ending_class(word: bytes) -> int:
     return OWN_CLASSES + crc32(word[-ENDING_BYTES:]) % ENDING_CLASSES
 
 
+def ending_column() -> Column:
+    """``ending_class`` of the column ``word``."""
+    ending = F.expr(f"substring(word, -least({ENDING_BYTES}, length(word)), {ENDING_BYTES})")
+    return F.lit(OWN_CLASSES) + F.crc32(ending) % ENDING_CLASSES
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each text as word classes, the sums that known counts give, and its other words.
+    """Each text as token numbers, the sums that known counts give, and its other words.
 
-    Takes ``key``, ``held_out`` and ``text``. ``seen`` counts the known words,
-    ``base`` sums log10(count + 1) over them, and ``shares`` sums the logarithm of
-    their shares in their classes, with the other words' part but for their counts.
+    Takes ``key``, ``held_out`` and ``text``. ``seen`` counts the known words, and
+    ``base`` sums log10(count + 1) over them. ``tokens`` are numbered as in
+    ``Vocabulary.classes``; ``others`` has the words that are not held, in order.
     """
     words, n_end = vocabulary.words, int(vocabulary.class_tokens[END_CLASS])
     logs = np.log10(vocabulary.counts + 1.0)
-    class_size = np.log10(vocabulary.class_tokens + vocabulary.class_words + 1.0)
-    class_size[:OWN_CLASSES] = class_size[END_CLASS] = 0
-    classes = np.array([i if i < OWN_CLASSES else ending_class(w) for i, w in enumerate(words)], np.int64)
     base_end = float(np.log10(n_end + 1.0))
+    shift = len(words) - OWN_CLASSES  # from a shared class to its token number
     kind = docs.schema["key"].dataType.simpleString()
-    fields = ["key", "held_out", "n_tokens", "seen", "base", "shares", "classes", "others"]
+    fields = ["key", "held_out", "n_tokens", "seen", "base", "tokens", "others"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = {word: i for i, word in enumerate(words)}
@@ -136,25 +148,19 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 part, rows = batch.slice(start, 512), []
                 for data in encoded(part.column(2)):
                     text = data.lower().split()
-                    at = np.fromiter(map(place.get, text, repeat(-1)), np.int64, len(text))
-                    new = np.flatnonzero(at < 0)
+                    found = np.fromiter(map(place.get, text, repeat(-1)), np.int32, len(text))
+                    new = np.flatnonzero(found < 0)
                     others = [text[i] for i in new.tolist()]
-                    found = np.full(len(text) + 1, END_CLASS, np.uint16)
-                    if len(words):
-                        found[:-1] = classes[at]
-                    found[new] = list(map(ending_class, others))
-                    known = at[at >= 0]
-                    base = float(logs[known].sum())
-                    shares = float(logs[known[known >= OWN_CLASSES]].sum() - class_size[found].sum())
-                    rows.append((len(text) + 1, len(known) + (n_end > 0), base + base_end, shares, found.tobytes(), others))
-                kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.binary()))
+                    base = float(logs[found[found >= 0]].sum())
+                    found[new] = np.fromiter(map(ending_class, others), np.int32, len(others)) + shift
+                    tokens = np.append(found, np.int32(END_CLASS + shift)).tobytes()
+                    rows.append((len(text) + 1, len(text) - len(new) + (n_end > 0), base + base_end, tokens, others))
+                kinds = (pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.list_(pa.binary()))
                 columns = [pa.array(column, t) for column, t in zip(zip(*rows), kinds)]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns], fields)
 
     return docs.select("key", "held_out", "text").mapInArrow(
-        read,
-        f"key {kind}, held_out boolean, n_tokens long, seen long, base double, shares double, "
-        "classes binary, others array<binary>",
+        read, f"key {kind}, held_out boolean, n_tokens long, seen long, base double, tokens binary, others array<binary>"
     )
 
 
@@ -164,7 +170,7 @@ class HiddenMarkovModel:
 
     first: np.ndarray
     next: np.ndarray
-    emit: np.ndarray  # by class, then state
+    emit: np.ndarray  # by class (or word), then state
 
     def forward(self, texts: list[np.ndarray]) -> np.ndarray:
         """log10 of each text's probability; all texts advance together, word by word."""
@@ -185,15 +191,14 @@ class HiddenMarkovModel:
         result[order] = total
         return result
 
-    def expected_counts(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Rows by class, then by state for the next state, then one for the first state."""
-        k = len(self.first)
-        windows = [(text[i : i + WINDOW], i == 0) for text in texts for i in range(0, len(text), WINDOW)]
-        windows.sort(key=lambda w: -len(w[0]))
-        lengths = np.array([len(w) for w, _ in windows])
-        opening = np.array([first for _, first in windows])
-        flat = np.concatenate([w for w, _ in windows]).astype(np.int64)
-        starts = np.cumsum(lengths) - lengths
+    def posteriors(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's probabilities of the states, texts in order; their sums by move and at the beginning."""
+        k, flat = len(self.first), np.concatenate(texts)
+        ends = np.cumsum([len(text) for text in texts])
+        begins = np.r_[0, ends[:-1]]
+        windows = [(i, min(WINDOW, end - i), i == begin) for begin, end in zip(begins.tolist(), ends.tolist()) for i in range(begin, end, WINDOW)]
+        windows.sort(key=lambda w: -w[1])
+        starts, lengths, opening = map(np.array, zip(*windows))
         active = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left").tolist()
         # A window inside a text begins in any state, as often as the states occur.
         usual = np.linalg.matrix_power(self.next, 64)[0]
@@ -217,17 +222,26 @@ class HiddenMarkovModel:
                 back = np.ones((n, k))
                 back[:m] = ahead @ self.next.T
             posterior[starts[:n] + t] = forward[t] * back
-        classes = [np.bincount(flat, posterior[:, s], CLASSES) for s in range(k)]
-        first = posterior[starts[opening]].sum(0)
-        return np.vstack([np.array(classes).T, moves * self.next, first])
+        return posterior, moves * self.next, posterior[begins].sum(0)
+
+    def expected_counts(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Rows by class, then by state for the next state, then one for the first state."""
+        posterior, moves, first = self.posteriors(texts)
+        return np.vstack([_sums(np.concatenate(texts), posterior, CLASSES), moves, first])
+
+
+def _sums(groups: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """Sum of the rows of ``values`` in each of ``n`` groups."""
+    return np.stack([np.bincount(groups, column, n) for column in values.T], axis=1)
 
 
 def _texts(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(data, np.uint16) for data in column.to_pylist()]
+    return [np.frombuffer(data, np.int32) for data in column.to_pylist()]
 
 
-def train(texts: DataFrame, priors: np.ndarray, states: int = 8, rounds: int = 8, seed: int = 42) -> HiddenMarkovModel:
-    """Baum-Welch over all rows of ``classes``; each round sums the counts of every partition."""
+def train(texts: DataFrame, vocabulary: Vocabulary, states: int = 8, rounds: int = 8, seed: int = 42) -> HiddenMarkovModel:
+    """Baum-Welch over the classes of all ``tokens``; each round sums the counts of every partition."""
+    priors, classes = vocabulary.priors, vocabulary.classes
     rng = np.random.default_rng(seed)
     emit = priors[:, None] * np.exp(rng.normal(0, 0.5, (CLASSES, states)))
     stay = np.full((states, states), 0.1 / max(1, states - 1)) + np.eye(states) * 0.9
@@ -239,13 +253,13 @@ def train(texts: DataFrame, priors: np.ndarray, states: int = 8, rounds: int = 8
             total = np.zeros((CLASSES + states + 1, states))
             for batch in batches:
                 for start in range(0, len(batch), 1024):
-                    total += model.expected_counts(_texts(batch.column(0).slice(start, 1024)))
+                    total += model.expected_counts([classes[text] for text in _texts(batch.column(0).slice(start, 1024))])
             used = np.flatnonzero(total.any(axis=1))
             arrays = [pa.array(used), *(pa.array(total[used, s]) for s in range(states))]
             yield pa.RecordBatch.from_arrays(arrays, ["row", *columns])
 
         schema = "row long, " + ", ".join(f"{c} double" for c in columns)
-        sums = texts.select("classes").mapInArrow(expect, schema).groupBy("row").agg(*(F.sum(c).alias(c) for c in columns))
+        sums = texts.select("tokens").mapInArrow(expect, schema).groupBy("row").agg(*(F.sum(c).alias(c) for c in columns))
         total = np.zeros((CLASSES + states + 1, states))
         for row in sums.collect():  # at most one per class and state
             total[row.row] = row[1:]
@@ -255,6 +269,61 @@ def train(texts: DataFrame, priors: np.ndarray, states: int = 8, rounds: int = 8
     return model
 
 
+def words_by_state(texts: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel) -> DataFrame:
+    """``word``, its count ``n``, and ``s0``, ``s1``, ...: how often each state is expected to have emitted it, times ``UNIT``."""
+    words, classes, states = vocabulary.words, vocabulary.classes, len(model.first)
+    columns = ["n", *(f"s{i}" for i in range(states))]
+
+    def rows(found: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([found, *map(pa.array, sums.astype(np.int64).T)], ["word", *columns])
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(classes), states + 1))
+        for batch in batches:
+            for start in range(0, len(batch), 1024):
+                part = batch.slice(start, 1024)
+                texts = _texts(part.column(0))
+                tokens = np.concatenate(texts)
+                posterior, _, _ = model.posteriors([classes[text] for text in texts])
+                values = np.c_[np.ones(len(tokens), np.float32), np.rint(posterior * UNIT)]
+                total += _sums(tokens, values, len(classes))
+                others = part.column(1).flatten().dictionary_encode()
+                new = (tokens >= len(words)) & (tokens < len(classes) - 1)
+                yield rows(others.dictionary, _sums(others.indices.to_numpy(), values[new], len(others.dictionary)))
+        used = np.flatnonzero(total[: len(words), 0])
+        yield rows(pa.array([words[i] for i in used.tolist()], pa.binary()), total[used])
+
+    schema = "word binary, " + ", ".join(f"{c} long" for c in columns)
+    found = texts.select("tokens", "others").mapInArrow(expect, schema)
+    return found.groupBy("word").agg(*(F.sum(c).alias(c) for c in columns))
+
+
+@dataclass
+class WordEmissions:
+    """Probabilities of single words in the states.
+
+    A class's probability in a state is shared among its words by their expected
+    counts there. Each word, and one for all unseen, counts once more, spread over
+    the states as the class is.
+    """
+
+    of_class: np.ndarray
+    spread: np.ndarray
+    whole: np.ndarray
+
+    @classmethod
+    def fitted(cls, model: HiddenMarkovModel, vocabulary: Vocabulary, expected: np.ndarray) -> WordEmissions:
+        """``expected`` has the expected counts of each class's words by state."""
+        spread = (expected + 1 / expected.shape[1]) / (expected.sum(1, keepdims=True) + 1)
+        return cls(model.emit, spread, expected + spread * (vocabulary.class_words[:, None] + 1))
+
+    def emit(self, classes: np.ndarray, expected: np.ndarray | float) -> np.ndarray:
+        """Of words by their classes and expected counts; classes of a single word have its probabilities."""
+        share = (expected + self.spread[classes]) / self.whole[classes]
+        alone = (classes < OWN_CLASSES) | (classes == END_CLASS)
+        return self.of_class[classes] * np.where(alone[:, None], 1.0, share)
+
+
 def score_texts(
     docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text", states: int = 8, rounds: int = 8
 ) -> DataFrame:
@@ -272,28 +341,70 @@ def score_texts(
         F.col(key).alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).cast("string").alias("text")
     )
     word_counts(rows.where(~F.col("held_out"))).write.parquet(f"{folder}/counts")
-    counts = read(f"{folder}/counts")
-    words = vocabulary(counts)
+    words = vocabulary(read(f"{folder}/counts"))
     encode(rows, words).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
     texts = read(f"{folder}/texts")
-    model = train(texts.where(~F.col("held_out")), words.priors, states, rounds)
-
-    def sequence(classes: pa.Array) -> pa.Array:
-        return pa.array(model.forward(_texts(classes)), pa.float64())
-
-    others = texts.select("row", F.explode("others").alias("word"))
-    rare = counts.where((F.col("n") < words.least_count) & (F.col("word") != END))
-    logs = F.log10(F.coalesce("n", F.lit(0)) + 1)
-    found = others.join(rare, "word", "left").groupBy("row").agg(F.sum(logs).alias("logs"), F.count("n").alias("more"))
-    scored = texts.withColumn("sequence", F.arrow_udf(sequence, "double")("classes")).drop("others", "classes")
-    more = F.coalesce("logs", F.lit(0.0))
+    training = texts.where(~F.col("held_out"))
+    model = train(training, words, states, rounds)
+    words_by_state(training, words, model).write.parquet(f"{folder}/words")
+    by_state = read(f"{folder}/words")
+    columns = [f"s{i}" for i in range(states)]
+    rare = by_state.where(F.col("n") < words.least_count)
+
+    # Expected counts of the held words, by token number, and of each class.
+    n_held = len(words.words)
+    classes, place = words.classes, {word: i for i, word in enumerate(words.words)}
+    expected, in_class = np.zeros((len(classes), states)), np.zeros((CLASSES, states))
+    held = by_state.where(F.col("n") >= words.least_count).toArrow()
+    at = [place[word] for word in held["word"].to_pylist()]
+    for s, column in enumerate(columns):
+        expected[at, s] = held[column].to_numpy() / UNIT
+    np.add.at(in_class, classes, expected)
+    for row in rare.groupBy(ending_column().alias("class")).agg(*(F.sum(c) for c in columns)).collect():
+        in_class[row[0]] += np.array(row[1:]) / UNIT
+    emissions = WordEmissions.fitted(model, words, in_class)
+    by_word = HiddenMarkovModel(model.first, model.next, emissions.emit(classes, expected))
+
+    def packed(*sums: pa.Array) -> pa.Array:
+        rows = np.stack([s.to_numpy() for s in sums], axis=1)
+        return pa.array([row.tobytes() for row in rows], pa.binary())
+
+    def sequence(tokens: pa.Array, places: pa.Array, sums: pa.Array) -> pa.Array:
+        """Scores, with the joined words' probabilities put in at their places among the others."""
+        scores = []
+        for start in range(0, len(tokens), 1024):
+            texts, joined, shared = [], [], [np.empty(0, np.int64)]
+            n = len(classes)
+            for data, at, found in zip(*(column.slice(start, 1024).to_pylist() for column in (tokens, places, sums))):
+                text = np.frombuffer(data, np.int32)
+                if at:
+                    text = text.copy()
+                    known = np.flatnonzero((text >= n_held) & (text < len(classes) - 1))[at]
+                    shared.append(classes[text[known]])
+                    text[known] = np.arange(n, n + len(at))
+                    joined += found
+                    n += len(at)
+                texts.append(text)
+            counts = np.frombuffer(b"".join(joined), np.int64).reshape(-1, states) / UNIT
+            emit = np.vstack([by_word.emit, emissions.emit(np.concatenate(shared), counts)])
+            scores.append(HiddenMarkovModel(by_word.first, by_word.next, emit).forward(texts))
+        return pa.array(np.concatenate(scores) if scores else [], pa.float64())
+
+    others = texts.select("row", F.posexplode("others").alias("place", "word"))
+    known = rare.select("word", "n", F.arrow_udf(packed, "binary")(*columns).alias("sums"))
+    found = others.join(known, "word").groupBy("row").agg(
+        F.sum(F.log10(F.col("n") + 1)).alias("logs"),
+        F.count("n").alias("more"),
+        F.collect_list(F.struct("place", "sums")).alias("found"),
+    )
     size = float(np.log10(words.tokens + words.distinct + 1))
-    return scored.join(found, "row", "left").select(
+    score = F.arrow_udf(sequence, "double")("tokens", "found.place", "found.sums")
+    return texts.drop("others").join(found, "row", "left").select(
         F.col("key").alias(key),
         "held_out",
         "n_tokens",
         (F.col("seen") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(words.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + more - F.col("n_tokens") * size).alias("base_score"),
-        (F.col("sequence") + F.col("shares") + more).alias("score"),
+        (F.col("base") + F.coalesce("logs", F.lit(0.0)) - F.col("n_tokens") * size).alias("base_score"),
+        score.alias("score"),
     )
