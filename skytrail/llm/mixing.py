@@ -4,7 +4,9 @@ The mix is dealt out in blocks of equally many words. Each block goes to the
 source with the highest quotient target / (2 * blocks so far + 1), and a
 source's blocks go to its shards in the same way. Every shard then takes its
 quota of words from its own documents in a seeded order, starting again from the
-first when a source is repeated.
+first when a source is repeated. Quotas seldom end between two documents. Of those
+that they would cut, a source takes as many whole ones as its quotas have words for,
+so at most one document of a source is cut.
 """
 
 from __future__ import annotations
@@ -75,7 +77,7 @@ def _taken(docs: DataFrame, options: dict) -> tuple[DataFrame, dict[str, str]]:
     o |= {"block_words": 16, "shards": None, "seed": 42} | options
     shards = o["shards"] or min(MOST_SHARDS, docs.count() // SHARD_ROWS + 1)
     repeats, block_words = o["repeats"], o["block_words"]
-    stems = ("size", "source_size", "target", "taken", "source", "shard", "order", "end", "words", "quota", "s", "h")
+    stems = ("size", "source_size", "target", "taken", "source", "shard", "order", "end", "words", "quota", "s", "h", "cut_s", "cut_h", "part")
     names = {stem: unused_name(docs, stem) for stem in stems}
     c = {stem: F.col(name) for stem, name in names.items()}
     sized = docs.withColumns(
@@ -118,7 +120,18 @@ def _taken(docs: DataFrame, options: dict) -> tuple[DataFrame, dict[str, str]]:
         names["end"], F.sum(c["size"]).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     joined = with_ends.join(dealt, c["source"].eqNullSafe(c["s"]) & (c["shard"] == c["h"]))
-    return joined.withColumn(names["taken"], (passes * c["size"] + last_pass).cast("long")), names
+    is_cut = (last_pass > 0) & (last_pass < c["size"])
+    # At most one row for each shard: the words of these parts are dealt anew.
+    cut = joined.where(is_cut).select(
+        c["source"].alias(names["cut_s"]), c["shard"].alias(names["cut_h"]), c["size"].alias("size"), last_pass.alias("part")
+    )
+    all_cut = Window.partitionBy(c["cut_s"])
+    before = F.sum("size").over(all_cut.orderBy(c["cut_h"]).rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
+    part = F.greatest(F.lit(0), F.least("size", F.sum("part").over(all_cut) - before))
+    cut = cut.select(c["cut_s"], c["cut_h"], part.alias(names["part"]))
+    settled = joined.join(F.broadcast(cut), c["source"].eqNullSafe(c["cut_s"]) & (c["shard"] == c["cut_h"]), "left")
+    last = F.when(is_cut, c["part"]).otherwise(last_pass)
+    return settled.withColumn(names["taken"], (passes * c["size"] + last).cast("long")), names
 
 
 def mix_plan(docs: DataFrame, **options) -> DataFrame:
