@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from skytrail.llm.components import connected_components
-from skytrail.llm.text import encoded
+from skytrail.llm.text import encoded, unused_name
 from skytrail.workspace import fresh_folder
 
 BITS = 64
@@ -182,9 +182,13 @@ def near_duplicates(
 def keep_one_each(docs: DataFrame, shingle: int = 4, radius: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group of near-duplicates, with its columns unchanged.
 
-    The document with the smallest key stays; of rows that repeat a key, one.
-    Rows with a NULL key can't be told apart and are dropped.
+    The document with the smallest key stays, one without a key only where no
+    other has one. Keys need not be unique: rows are told apart by their place.
     """
-    found = near_duplicates(docs, shingle, radius, key, text)
-    first = found.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(first, key, "left_semi").dropDuplicates([key])
+    path, row = f"{fresh_folder(docs.sparkSession, 'simhash')}/documents", unused_name(docs, "row")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    place = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col(row).alias("row"))
+    found = near_duplicates(rows.select(place.alias("place"), F.col(text).alias("text")), shingle, radius, "place", "text")
+    first = found.where("place.row = component_id.row").select(F.col("place.row").alias(row))
+    return rows.join(first, row, "left_semi").select(*docs.columns)
