@@ -76,7 +76,7 @@ class Vocabulary:
     @property
     def least_count(self) -> int:
         """Every word with this count or a higher one is among ``words``."""
-        return int(self.counts.min()) if len(self.counts) else 1
+        return int(self.counts.min()) if len(self.counts) else 2**63 - 1
 
     @property
     def classes(self) -> np.ndarray:
