@@ -2,7 +2,8 @@
 
 The reader checks every record. Where a check fails it looks for the next place
 at which a valid member or version line begins, goes on from there, and reports
-the bytes in between as a quarantined gap.
+the bytes in between as a quarantined gap. Valid records that a damaged member
+gives before the damage are kept.
 """
 
 from __future__ import annotations
@@ -84,21 +85,52 @@ def _plain_record(data: bytes, start: int) -> Found:
     return Found(start, end + 4 - start, None, headers, block)
 
 
+class DamagedMember(ValueError):
+    """A gzip member that can't be read to its end."""
+
+
 def _member(data: bytes, start: int) -> tuple[bytes, int]:
-    """Content and length of the gzip member at ``start``; ValueError if it is damaged."""
+    """Content and length of the gzip member at ``start``; DamagedMember if it is damaged."""
     unpacker = zlib.decompressobj(GZIP)
     try:
         content = unpacker.decompress(memoryview(data)[start:])
     except zlib.error as e:
-        raise ValueError(f"damaged member: {e}") from e
+        raise DamagedMember(f"damaged member: {e}") from e
     if not unpacker.eof:
-        raise ValueError("member cut short")
+        raise DamagedMember("member cut short")
     return content, len(data) - start - len(unpacker.unused_data)
 
 
+def _before_damage(data: bytes, start: int) -> tuple[list[Found], int]:
+    """Valid records that a damaged member gives before the error, and where that is.
+
+    If a checksum fails though a lone record looks valid, the damage is in its header.
+    """
+    unpacker, parts, at, step, failed = zlib.decompressobj(GZIP), [], start, 65536, False
+    while at < len(data):
+        earlier = unpacker.copy()
+        try:
+            parts.append(unpacker.decompress(data[at : at + step]))
+        except zlib.error:
+            if step == 1:
+                failed = True
+                break
+            # A failed call loses its output: repeat it byte by byte.
+            unpacker, step = earlier, 1
+            continue
+        at += step
+    found = list(salvage_plain(b"".join(parts)))
+    valid = [f for f in found if f.problem is None]
+    return ([] if failed and len(found) == 1 else valid), min(at, len(data))
+
+
 def salvage(data: bytes) -> Iterator[Found]:
-    """Every valid record of an archive, and every gap between them, in order."""
-    at, gap, problem = 0, None, ""
+    """Every valid record of an archive, and every gap between them, in order.
+
+    A damaged member's records come before the gap that its rest belongs to, and
+    have its offset and the length up to the damage.
+    """
+    at, gap, problem, read = 0, None, "", 0
     while at < len(data):
         try:
             if data.startswith(MEMBER, at):
@@ -110,7 +142,12 @@ def salvage(data: bytes) -> Iterator[Found]:
                 found, length = [one], one.length
         except ValueError as e:
             gap, problem = (at, str(e)) if gap is None else (gap, problem)
-            places = [p for p in (data.find(MEMBER, at + 1), data.find(VERSION, at + 1)) if p >= 0]
+            if isinstance(e, DamagedMember) and at >= read:
+                rescued, end = _before_damage(data, at)
+                yield from (Found(at, end - at, None, f.headers, f.block) for f in rescued)
+                read = end if rescued else read
+            # What was read from a member is not looked for again in its bytes.
+            places = [p for p in (data.find(MEMBER, at + 1), data.find(VERSION, max(at + 1, read))) if p >= 0]
             at = min(places, default=len(data))
             continue
         if gap is not None:

@@ -48,6 +48,21 @@ def test_salvage_recovers_what_lies_behind_damage():
         assert sum(f.length for f in cut) == len(whole[: -sizes[5] // 2]) + 4
 
 
+def test_salvage_keeps_what_a_damaged_member_gave():
+    # Deliberately corrupted archives, made up for the test: all records in a single member.
+    rng = random.Random(4)
+    plain = [gzip.decompress(warc.record(str(i), "u", rng.randbytes(9000).hex().encode(), None, "d")) for i in range(20)]
+    whole = gzip.compress(b"".join(plain))
+    after = warc.record("after", "u", b"x", None, "d")
+    broken = bytearray(whole)
+    broken[len(whole) // 2] ^= 0xFF
+    for data, last in ((whole[: len(whole) // 2], []), (bytes(broken) + after, ["<urn:page:after>"])):
+        found = list(warc.salvage(data))
+        good = [f.headers["warc-record-id"] for f in found if f.problem is None]
+        assert good[:9] == [f"<urn:page:{i}>" for i in range(9)] and good[len(good) - len(last) :] == last
+        assert len(good) == len(set(good)) and any(f.problem for f in found)
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     rng = random.Random(6)
     vectors = [[rng.gauss(i % 5, 1) for _ in range(6)] for i in range(900)]
