@@ -24,3 +24,13 @@ def encoded(texts: pa.Array, rows: int = 512) -> Iterator[bytes]:
 def unused_name(df: DataFrame, stem: str) -> str:
     """A column name that ``df`` does not have."""
     return f"__{stem}_{uuid.uuid4().hex[:8]}"
+
+
+def word_table(kept: str) -> bytes:
+    """Table for ``bytes.translate`` after which ``split`` gives a text's words.
+
+    Words consist of the ASCII characters ``kept`` and of all others beyond ASCII;
+    only A-Z are lower-cased. The translated text is as long as the original.
+    """
+    kept_bytes = kept.encode()
+    return bytes(b if b > 127 or b in kept_bytes else 32 for b in range(256)).lower()
