@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytrail.llm import factorisation_machine, hidden_markov, m_tree, mixing, packing, quality_rules, sharding, simhash, token_counts, warc
+from skytrail.llm import (
+    decontamination,
+    divergence,
+    factorisation_machine,
+    hidden_markov,
+    m_tree,
+    mixing,
+    packing,
+    quality_rules,
+    sharding,
+    simhash,
+    token_counts,
+    warc,
+)
 from skytrail.workspace import fresh_folder
 
 
@@ -92,3 +105,22 @@ def pack_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """log10 probability of every document, by a language model of six sevenths of them."""
     return hidden_markov.score_texts(table(spark, source_dir, "documents"), held_out=_fold(7) == 2)
+
+
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the vocabularies of the sources of each language diverge, and the terms that set each apart."""
+    return divergence.source_divergence(table(spark, source_dir, "documents"), least_documents=3, top_terms=200)
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of every document that stand in passages of benchmark items, with a digest of the items' ids."""
+    docs, items = table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark")
+    found = decontamination.benchmark_passages(docs, items, window=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
