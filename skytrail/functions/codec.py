@@ -15,6 +15,25 @@ def decode_payload(col: Column | str = "value") -> Column:
     return c.cast(T.StringType())
 
 
+# A JSON string, and an array or object without another inside. Possessive, so that
+# long texts need no deep recursion.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_INNERMOST = rf"(?s)({_STRING})|[{{\[](?:[^{{}}\[\]\"]++|{_STRING})*+[}}\]]"
+
+
+def json_value(payload: Column, name: str) -> Column:
+    """Text of a field's own value in a JSON object as it is written there; NULL or empty if not found.
+
+    Nested arrays and objects are emptied from the inside out first, so that a
+    field of the same name in one of them is never taken. This takes several passes
+    over the text: meant for the few messages that need a second look.
+    """
+    body = F.regexp_extract(payload, r"(?s)^\s*+\{(.*)\}\s*+$", 1)
+    depth = F.length(F.regexp_replace(body, r"[^{\[]+", ""))
+    flat = F.aggregate(F.sequence(F.lit(0), depth), body, lambda text, _: F.regexp_replace(text, _INNERMOST, "$1"))
+    return F.regexp_extract(flat, rf'(?s)(?:^|,)\s*+"{name}"\s*+:\s*+({_STRING}|[^,\s]++)', 1)
+
+
 def parse_json(col: Column | str, schema: T.StructType = MESSAGE_SCHEMA) -> Column:
     """Parse one JSON object per value against a fixed schema, permissively.
 
@@ -25,7 +44,17 @@ def parse_json(col: Column | str, schema: T.StructType = MESSAGE_SCHEMA) -> Colu
     struct of NULLs. Never fails on bad input.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.from_json(c, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    parsed = F.from_json(c, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    if not any(isinstance(field.dataType, T.DoubleType) for field in schema):
+        return parsed
+    # Spark also reads the quoted words "INF", "+INF" and "-INF" as infinities.
+    fields = []
+    for field in schema:
+        value = parsed.getField(field.name)
+        if isinstance(field.dataType, T.DoubleType):
+            value = F.when(~json_value(c, field.name).rlike(r'^"[+-]?INF"$'), value)
+        fields.append(value.alias(field.name))
+    return F.when(c.contains('INF"'), F.struct(*fields)).otherwise(parsed)
 
 
 def encode_json(columns: dict[str, Column] | None = None) -> Column:

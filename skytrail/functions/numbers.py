@@ -14,9 +14,11 @@ NAN_TEXT = r"^[+-]?NaN\z"
 POSITIVE_INFINITY_TEXT = r"^\+?Infinity\z"
 NEGATIVE_INFINITY_TEXT = "-Infinity"
 
-# Decimal type used for exact means: 21 integer and 17 fractional digits, enough
-# for every digit of a speed in metres per second.
-EXACT_MEAN_TYPE = T.DecimalType(38, 17)
+# Decimal type used for exact means: 21 integer and 17 fractional digits, which
+# hold every digit of doubles from 0.1 up. Smaller ones have more decimals; what is
+# cut off of them is summed apart.
+EXACT_MEAN_TYPE = "DECIMAL(38,17)"
+SMALL_VALUE_TYPE = "DECIMAL(38,36)"
 # Doubles are averaged at this share of their size, so that no sum of finite
 # values overflows; a power of two changes no digit.
 MEAN_SHARE = 2.0**-64
@@ -47,33 +49,35 @@ def round_measure(col: Column | str, scale: int = 2) -> Column:
     return F.round(_col(col), scale)
 
 
-def exact_mean(col: Column | str, scale: int = 2) -> Column:
+def exact_mean(col: str, scale: int = 2) -> Column:
     """Aggregate: arithmetic mean of a double column, rounded half away from zero.
 
-    The values are averaged as decimals, so a mean such as 1.005 rounds to
-    1.01 instead of falling to 1.00 through binary error. A group holding a
-    value no decimal can carry (an infinity, NaN, or a magnitude of 1e21 or
+    The values are summed as the decimals they print as, and the sum is divided in
+    whole numbers, so a mean such as 1.005 rounds to 1.01 instead of falling to 1.00
+    through binary error, and one just below a half stays below. A group holding a
+    value no such decimal can carry (an infinity, NaN, or a magnitude of 1e21 or
     more) takes the double mean instead, which is then +Infinity, -Infinity or
     NaN as IEEE arithmetic gives it. NULLs are ignored; a group of NULLs gives
     NULL. Every piece is a plain aggregate, so Spark combines it map-side.
     """
-    c = _col(col)
-    as_decimal = c.try_cast(EXACT_MEAN_TYPE)
-    decimal_mean = F.try_avg(as_decimal)
-    return (
-        F.when(
-            (F.count(as_decimal) == F.count(c)) & decimal_mean.isNotNull(),
-            F.round(decimal_mean, scale).cast(T.DoubleType()),
-        )
-        .otherwise(F.round(F.avg(c * MEAN_SHARE) / MEAN_SHARE, scale))
-    )
+    return F.expr(exact_mean_sql(col, scale))
 
 
 def exact_mean_sql(column: str, scale: int = 2) -> str:
     """``exact_mean`` as Spark SQL text, for reports written in SQL."""
-    dec = f"try_cast({column} AS DECIMAL({EXACT_MEAN_TYPE.precision},{EXACT_MEAN_TYPE.scale}))"
+    unit = 10**scale
+    dec = f"try_cast({column} AS {EXACT_MEAN_TYPE})"
+    total, n = f"try_sum({dec})", f"count({dec})"
+    cut = (
+        f"coalesce(sum(CASE WHEN abs({column}) < 0.1D THEN CAST({column} AS {SMALL_VALUE_TYPE}) - "
+        f"CAST({dec} AS {SMALL_VALUE_TYPE}) END), 0)"
+    )
+    whole = f"floor(abs({total}))"
+    fraction = f"CAST(abs({total}) - {whole} AS {SMALL_VALUE_TYPE}) + CASE WHEN {total} < 0 THEN -{cut} ELSE {cut} END"
+    halves = f"CAST({2 * unit} * {whole} AS DECIMAL(38,0)) + CAST(floor({2 * unit} * ({fraction})) AS DECIMAL(38,0))"
+    rounded = f"CAST(({halves} + {n}) div (2 * {n}) AS DOUBLE) / {unit}"
     return (
-        f"CASE WHEN count({dec}) = count({column}) AND try_avg({dec}) IS NOT NULL "
-        f"THEN CAST(round(try_avg({dec}), {scale}) AS DOUBLE) "
+        f"CASE WHEN {n} = count({column}) AND abs({total}) < {n} * 1e15D THEN "
+        f"CASE WHEN {total} < 0 THEN -({rounded}) ELSE {rounded} END "
         f"ELSE round(avg({column} * {MEAN_SHARE!r}D) / {MEAN_SHARE!r}D, {scale}) END"
     )

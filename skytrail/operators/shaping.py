@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from skytrail.functions import (
     decode_payload,
+    json_value,
     normalize_callsign,
     parse_json,
     parse_number,
@@ -88,41 +89,27 @@ BARE_WORDS = ('"NaN"', '"INF"', '"+INF"', '"-INF"', '"Infinity"', '"+Infinity"',
 
 
 def _exact_text_field(parsed: Column, payload: Column, wire: str) -> Column:
-    # Spark renders a number found in a text field anew (12.50 becomes
-    # "12.5"); the field's own text is taken from the payload instead. Only
-    # values that look like a JSON number are looked up again: the field read as
-    # a number tells a bare number from a quoted one, and its value tells it from
-    # a field of the same name in a nested object. A bare NaN or Infinity comes
-    # with quotation marks, which are dropped.
-    number = parse_json(payload, T.StructType([T.StructField(wire, T.DoubleType())])).getField(wire)
-    texts = F.regexp_extract_all(payload, F.lit(f'"{wire}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)\\s*[,}}]'), F.lit(1))
-    own = F.get(F.filter(texts, lambda text: text.try_cast("double") == number), F.lit(0))
+    # Spark renders a number found in a text field anew (12.50 becomes "12.5");
+    # the field's own text is taken from the payload instead. Only values that look
+    # like a number, in a payload with one under that name, are looked up again. A
+    # bare NaN or Infinity comes with quotation marks, which are dropped.
+    own = json_value(payload, wire)
+    bare = parsed.rlike(JSON_NUMBER) & payload.rlike(f'"{wire}"\\s*:\\s*[-0-9]')
     return (
-        F.when(parsed.rlike(JSON_NUMBER), F.coalesce(own, parsed))
+        F.when(bare, F.when(own.rlike(JSON_NUMBER), own).otherwise(parsed))
         .when(parsed.isin(*BARE_WORDS), F.btrim(parsed, F.lit('"')))
         .otherwise(parsed)
     )
 
 
-def _strict_number_field(parsed: Column, payload: Column, wire: str) -> Column:
-    # Spark also reads the quoted words "INF", "+INF" and "-INF" as
-    # infinities; in a message only NaN and Infinity are numbers. The payload
-    # is checked again only for infinite values.
-    quoted_inf = payload.rlike(f'"{wire}"\\s*:\\s*"[+-]?INF"')
-    return F.when((F.abs(parsed) == F.lit(float("inf"))) & quoted_inf, F.lit(None).cast("double")).otherwise(parsed)
-
-
 def message_fields(message: Column, payload: Column) -> dict[str, Column]:
     """Typed value of every message field by its wire name, from the parsed
     ``message`` and the ``payload`` text it was parsed from."""
     fields = {}
     for wire, _ in MESSAGE_FIELDS:
         field = message.getField(wire)
-        kind = MESSAGE_SCHEMA[wire].dataType.typeName()
-        if kind == "string":
+        if MESSAGE_SCHEMA[wire].dataType == T.StringType():
             field = _exact_text_field(field, payload, wire)
-        elif kind == "double":
-            field = _strict_number_field(field, payload, wire)
         fields[wire] = field
     return fields
 

@@ -6,6 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from skytrail import operators as ops
+from skytrail.functions import parse_json
 from skytrail.schema import SNAPSHOT_SCHEMA, TOPIC_RECORD_SCHEMA
 from skytrail.sources import snapshot_scan
 from tests.conftest import bag
@@ -107,6 +108,9 @@ MESSAGE_CASES = [
     b'{"id_vuelo": null, "velocidad": "null", "timestamp": 99999999999999999999}',
     b'{"id_vuelo": 12.50, "callsign": 1e5, "pais": -7, "altitud": "+INF", "velocidad": "-INF", "latitud": "INF"}',
     b'{"id_vuelo": "12.50", "callsign": true, "pais": "x", "altitud": "Infinity", "velocidad": -Infinity}',
+    b'{"meta": {"callsign": 12.50, "velocidad": "INF"}, "callsign": 12.5, "velocidad": 3, "altitud": "-INF"}',
+    b'{"a": [{"pais": 7.0}, "]}", {"x": {}}], "pais": "}, \\"pais\\": 7.00", "id_vuelo": 7.00, "b": {"id_vuelo": 7.0}}',
+    b'{"callsign": "INF", "altitud": Infinity, "velocidad": "+INF", "b": {"latitud": "INF"}}',
 ]
 
 
@@ -116,6 +120,12 @@ def test_message_rules(spark):
     assert bag(got) == bag(plain_python_parse(v) for v in MESSAGE_CASES)
 
 
+def test_parsed_messages_hold_no_quoted_infinity(spark):
+    texts = spark.createDataFrame([('{"velocidad": "-INF", "altitud": "Infinity", "callsign": "+INF"}',)], "value string")
+    (row,) = texts.select(parse_json("value").alias("m")).select("m.velocidad", "m.altitud", "m.callsign").collect()
+    assert tuple(row) == (None, float("inf"), "+INF")
+
+
 def test_messages_match_plain_python_on_landed_topic(spark, data_dir):
     for folder in ["sf0.01", "odd"]:
         path = f"{data_dir}/{folder}/position_messages.parquet"

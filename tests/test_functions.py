@@ -1,4 +1,6 @@
 import math
+import random
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
@@ -94,6 +96,21 @@ def test_exact_mean_rounds_half_away_from_zero(spark):
     assert {k: str(v) for k, v in via_sql.items()} == {k: str(v) for k, v in got.items()}
 
 
+def test_exact_mean_equals_decimal_arithmetic(spark):
+    rng = random.Random(11)
+    groups = [[0.004999999999999999], [0.004999999999999999] * 3, [0.005], [-0.005], [-0.004999999999999999], [0.01, 1e-20], [0.0]]
+    groups += [[0.004999999999999999, 0.005000000000000001], [1e14, 0.01], [999999999.99, 0.0]]
+    for _ in range(300):
+        digits = rng.choice([2, 3, 17, 19])
+        groups.append([round(rng.uniform(-1, 9) * rng.choice([0.001, 1, 300]), digits) for _ in range(rng.choice([1, 2, 4, 8]))])
+    df = spark.createDataFrame([(i, v) for i, g in enumerate(groups) for v in g], "k int, v double")
+    got = {r.k: r.m for r in df.groupBy("k").agg(exact_mean("v").alias("m")).collect()}
+    for i, values in enumerate(groups):
+        mean = sum(Fraction(repr(v)) for v in values) / len(values)
+        rounded = math.floor(abs(mean) * 100 + Fraction(1, 2))
+        assert got[i] == math.copysign(rounded / 100, mean), values
+
+
 def test_message_codec_round_trip(spark):
     rows = [
         ("4b1805", "SWR92", "Switzerland", 8.5, 47.4, 11277.6, 236.1, 1793578060),
