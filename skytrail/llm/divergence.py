@@ -63,7 +63,8 @@ def term_counts(texts: DataFrame) -> DataFrame:
         yield from counted()
 
     schema = "lang string, source string, term string, documents long, n long"
-    counts = texts.select("lang", "copies", "text").mapInArrow(count, schema)
+    # Counted in the tasks already, so one shuffle by term serves all later grouping.
+    counts = texts.select("lang", "copies", "text").mapInArrow(count, schema).repartition("lang", "term")
     return counts.groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("n"))
 
 
