@@ -11,6 +11,7 @@ from skytrail.jobs import ingest as ji
 from skytrail.jobs import layers as jl
 from skytrail.jobs import reports as jr
 from skytrail.jobs import steps as js
+from skytrail.jobs import traffic as jt
 from skytrail.jobs.tables import BRONZE_TABLE, MESSAGES_TABLE, SNAPSHOTS_TABLE
 from tests.conftest import bag
 
@@ -63,6 +64,10 @@ CASES = [
     (jf.bronze_freshness, jf.AIRCRAFT_LAG_SQL),
     (jf.flight_log, jf.FLIGHTS_SQL),
     (jf.publish_snapshot_stream, ji.DECODED_SNAPSHOTS_SQL),
+    (jt.close_encounters, jt.NEAR_AIRCRAFT_SQL),
+    (jt.position_at, jt.TENTH_MINUTE_POSITIONS_SQL),
+    (jt.peak_traffic, jt.BUSIEST_SECONDS_SQL),
+    (jt.traffic_cube, jt.TRAFFIC_SUBTOTALS_SQL),
 ]
 
 
