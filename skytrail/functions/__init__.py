@@ -3,7 +3,7 @@ they run in generated code next to the scan, in batch and streaming plans."""
 
 from skytrail.functions.aggregates import last_position, last_seen, max_altitude, mean_speed, sightings
 from skytrail.functions.codec import decode_payload, encode_json, json_value, parse_json, stamp_time
-from skytrail.functions.numbers import exact_mean, exact_mean_sql, parse_number, round_measure
+from skytrail.functions.numbers import exact_mean, exact_mean_sql, mean_of_parts_sql, mean_parts_sql, parse_number, round_measure
 from skytrail.functions.text import normalize_callsign
 
 __all__ = [
@@ -11,6 +11,8 @@ __all__ = [
     "encode_json",
     "exact_mean",
     "exact_mean_sql",
+    "mean_of_parts_sql",
+    "mean_parts_sql",
     "last_position",
     "last_seen",
     "max_altitude",

@@ -65,19 +65,32 @@ def exact_mean(col: str, scale: int = 2) -> Column:
 
 def exact_mean_sql(column: str, scale: int = 2) -> str:
     """``exact_mean`` as Spark SQL text, for reports written in SQL."""
-    unit = 10**scale
+    return mean_of_parts_sql(mean_parts_sql(column), scale)
+
+
+def mean_parts_sql(column: str) -> dict[str, str]:
+    """Aggregates from which an exact mean can be told; to merge those of several groups, sum each."""
     dec = f"try_cast({column} AS {EXACT_MEAN_TYPE})"
-    total, n = f"try_sum({dec})", f"count({dec})"
-    cut = (
-        f"coalesce(sum(CASE WHEN abs({column}) < 0.1D THEN CAST({column} AS {SMALL_VALUE_TYPE}) - "
-        f"CAST({dec} AS {SMALL_VALUE_TYPE}) END), 0)"
-    )
+    return {
+        "n_values": f"count({column})",
+        "n_decimals": f"count({dec})",
+        "total": f"try_sum({dec})",
+        "cut": f"sum(CASE WHEN abs({column}) < 0.1D THEN CAST({column} AS {SMALL_VALUE_TYPE}) - CAST({dec} AS {SMALL_VALUE_TYPE}) END)",
+        "share": f"sum({column} * {MEAN_SHARE!r}D)",
+    }
+
+
+def mean_of_parts_sql(parts: dict[str, str], scale: int = 2) -> str:
+    """The exact mean from ``mean_parts_sql`` or from columns that hold them."""
+    unit = 10**scale
+    count, n, total, cut, share = parts.values()
+    cut = f"coalesce({cut}, 0)"
     whole = f"floor(abs({total}))"
     fraction = f"CAST(abs({total}) - {whole} AS {SMALL_VALUE_TYPE}) + CASE WHEN {total} < 0 THEN -{cut} ELSE {cut} END"
     halves = f"CAST({2 * unit} * {whole} AS DECIMAL(38,0)) + CAST(floor({2 * unit} * ({fraction})) AS DECIMAL(38,0))"
     rounded = f"CAST(({halves} + {n}) div (2 * {n}) AS DOUBLE) / {unit}"
     return (
-        f"CASE WHEN {n} = count({column}) AND abs({total}) < {n} * 1e15D THEN "
+        f"CASE WHEN {n} = {count} AND abs({total}) < {n} * 1e15D THEN "
         f"CASE WHEN {total} < 0 THEN -({rounded}) ELSE {rounded} END "
-        f"ELSE round(avg({column} * {MEAN_SHARE!r}D) / {MEAN_SHARE!r}D, {scale}) END"
+        f"ELSE round({share} / nullif({count}, 0) / {MEAN_SHARE!r}D, {scale}) END"
     )

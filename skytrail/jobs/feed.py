@@ -14,7 +14,7 @@ from skytrail.jobs.sql import (
 )
 from skytrail.jobs.tables import MESSAGES_TABLE, SNAPSHOTS_TABLE, bronze, table_path
 from skytrail.operators import feed, messages_to_observations
-from skytrail.plans import chains, ingest
+from skytrail.plans import chains, increment, ingest
 from skytrail.sources.layers import LAYER_COMPRESSION, layer_append
 from skytrail.sources.snapshots import snapshot_stream
 from skytrail.sources.topic import landed_topic_scan, landed_topic_stream
@@ -102,6 +102,12 @@ def catch_up_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold
 
 
+def gold_increment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of the standing Gold that the topic's new records add, change or remove."""
+    records = landed_topic_stream(spark, table_path(source_dir, MESSAGES_TABLE))
+    return increment.gold_increment(bronze(spark, source_dir), records, layer_folder(spark, "gold_increment"))
+
+
 def live_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
     """Follow the topic until caught up, counting the different aircraft of each
     country in the air in each hour; returns the counts so far."""
