@@ -78,12 +78,16 @@ def count_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Archive all pages as WARC files in the shared folder and read them back, one row per page."""
+    """Archive all pages as WARC files in the shared folder and read them back, one row per page.
+
+    Fails if an archive just written has a gap, since a page may be missing then.
+    """
     path = f"{fresh_folder(spark, 'archives')}/warc"
     warc.write_archives(table(spark, source_dir, "pages"), path)
     page = lambda column: F.regexp_extract(column, r"(-?\d+)>$", 1).try_cast("long")
-    return warc.read_archives(spark, path).where("problem is null").select(
-        page("record_id").alias("page_id"),
+    gap = F.raise_error(F.concat_ws(" ", F.lit("Damaged archive:"), "file", "offset", "problem"))
+    return warc.read_archives(spark, path).select(
+        page(F.when(F.col("problem").isNull(), F.col("record_id")).otherwise(gap)).alias("page_id"),
         "payload_bytes",
         "payload_digest",
         "record_type",

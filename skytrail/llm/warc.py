@@ -26,7 +26,7 @@ GZIP = 31  # window bits for a gzip header and trailer
 EMPTY_MEMBER = b"\x1f\x8b\x08\0\0\0\0\0\0\xff\x03\0\0\0\0\0\0\0\0\0"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "<urn:page:{}>"
-
+READ_BYTES = 65536  # of a member at once
 
 def digest(payload: bytes) -> str:
     """SHA-1 in upper-case base 32, as WARC headers have it."""
@@ -91,14 +91,17 @@ class DamagedMember(ValueError):
 
 def _member(data: bytes, start: int) -> tuple[bytes, int]:
     """Content and length of the gzip member at ``start``; DamagedMember if it is damaged."""
-    unpacker = zlib.decompressobj(GZIP)
-    try:
-        content = unpacker.decompress(memoryview(data)[start:])
-    except zlib.error as e:
-        raise DamagedMember(f"damaged member: {e}") from e
+    unpacker, view, parts, at = zlib.decompressobj(GZIP), memoryview(data), [], start
+    # Piece by piece, as what follows the member's end is copied.
+    while at < len(data) and not unpacker.eof:
+        try:
+            parts.append(unpacker.decompress(view[at : at + READ_BYTES]))
+        except zlib.error as e:
+            raise DamagedMember(f"damaged member: {e}") from e
+        at = min(at + READ_BYTES, len(data))
     if not unpacker.eof:
         raise DamagedMember("member cut short")
-    return content, len(data) - start - len(unpacker.unused_data)
+    return b"".join(parts), at - start - len(unpacker.unused_data)
 
 
 def _before_damage(data: bytes, start: int) -> tuple[list[Found], int]:
@@ -106,7 +109,7 @@ def _before_damage(data: bytes, start: int) -> tuple[list[Found], int]:
 
     If a checksum fails though a lone record looks valid, the damage is in its header.
     """
-    unpacker, parts, at, step, failed = zlib.decompressobj(GZIP), [], start, 65536, False
+    unpacker, parts, at, step, failed = zlib.decompressobj(GZIP), [], start, READ_BYTES, False
     while at < len(data):
         earlier = unpacker.copy()
         try:
@@ -131,6 +134,15 @@ def salvage(data: bytes) -> Iterator[Found]:
     have its offset and the length up to the damage.
     """
     at, gap, problem, read = 0, None, "", 0
+    known = {MEMBER: -1, VERSION: -1}
+
+    def following(mark: bytes, after: int) -> int:
+        """Where ``mark`` comes next, or the end; a place still ahead is not searched for again."""
+        if known[mark] < after:
+            place = data.find(mark, after)
+            known[mark] = place if place >= 0 else len(data)
+        return known[mark]
+
     while at < len(data):
         try:
             if data.startswith(MEMBER, at):
@@ -147,8 +159,7 @@ def salvage(data: bytes) -> Iterator[Found]:
                 yield from (Found(at, end - at, None, f.headers, f.block) for f in rescued)
                 read = end if rescued else read
             # What was read from a member is not looked for again in its bytes.
-            places = [p for p in (data.find(MEMBER, at + 1), data.find(VERSION, max(at + 1, read))) if p >= 0]
-            at = min(places, default=len(data))
+            at = min(following(MEMBER, at + 1), following(VERSION, max(at + 1, read)))
             continue
         if gap is not None:
             yield Found(gap, at - gap, problem)
