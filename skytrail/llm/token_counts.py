@@ -58,18 +58,32 @@ class PieceMerger:
         for symbol, i in symbols.items():
             if len(symbol) == 1:
                 self.by_char[ord(symbol)] = i
+        # What follows from a merge stays within one growing piece. Places further apart
+        # than two such pieces don't affect each other.
+        self.reach = 2 * max(map(len, pieces)) + 2
+        # Neighbours that no piece holds are never merged, nor is anything across them.
+        neighbours = {pair for piece in pieces for pair in zip(piece, piece[1:])}
+        self.neighbours = np.array(sorted(symbols[a] * self.size + symbols[b] for a, b in neighbours), np.int64)
         # Words after one space are keyed without it, all else as a tuple.
         self.known: dict[str | tuple[str], int] = {}
         self.most_known = most_known
 
     def merge(self, words: list[str]) -> np.ndarray:
-        """Number of tokens of each word, merged together round by round."""
+        """Number of tokens of each word, merged together round by round.
+
+        Words are cut where no merge can reach across, so that long ones need few rounds.
+        """
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         ids, word = self.by_char[codes].astype(np.int64), np.repeat(np.arange(len(words)), lengths)
         # A character that no piece holds becomes its bytes.
         n_bytes = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
-        counts = np.bincount(word, np.where(ids < 0, n_bytes, 0), len(words)).astype(np.int64)
+        near = ids[:-1] * self.size + ids[1:]
+        at = np.minimum(np.searchsorted(self.neighbours, near), len(self.neighbours) - 1)
+        cut = (word[:-1] != word[1:]) | (ids[:-1] < 0) | (ids[1:] < 0) | (self.neighbours[at] != near)
+        begins = np.r_[True, cut] if len(ids) else np.zeros(0, bool)
+        owners, word = word[begins], np.cumsum(begins) - 1
+        counts = np.bincount(word, np.where(ids < 0, n_bytes, 0), len(owners)).astype(np.int64)
         while len(ids):
             key = ids[:-1] * self.size + ids[1:]
             key[(word[:-1] != word[1:]) | (ids[:-1] < 0) | (ids[1:] < 0)] = -1
@@ -81,7 +95,7 @@ class PieceMerger:
             done = best == NO_RANK
             if done.any():
                 left = ids[done]
-                counts += np.bincount(word[done], np.where(left < 0, 0, self.tokens[left]), len(words)).astype(np.int64)
+                counts += np.bincount(word[done], np.where(left < 0, 0, self.tokens[left]), len(owners)).astype(np.int64)
             place = np.flatnonzero((rank == best) & ~done)
             if not len(place):
                 break
@@ -91,13 +105,14 @@ class PieceMerger:
             whole = np.logical_and.reduceat(self.final[result], np.flatnonzero(first))[group]
             run = np.r_[True, np.diff(place) > 1] | first
             in_run = np.arange(len(place)) - np.flatnonzero(run)[np.cumsum(run) - 1]
-            take = np.where(whole, in_run % 2 == 0, first)
+            apart = first | np.r_[True, np.diff(place) > self.reach]
+            take = np.where(whole, in_run % 2 == 0, apart)
             place, result = place[take], result[take]
             ids[place] = result
             keep = ~done
             keep[place + 1] = False
             ids, word = ids[keep], word[keep]
-        return counts
+        return np.bincount(owners, counts, len(words)).astype(np.int64)
 
     def count(self, texts: list[str]) -> list[int]:
         """Tokens of each text, as the library counts them without added ones."""
