@@ -119,7 +119,8 @@ def _taken(docs: DataFrame, options: dict) -> tuple[DataFrame, dict[str, str]]:
     with_ends = sized.withColumn(
         names["end"], F.sum(c["size"]).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    joined = with_ends.join(dealt, c["source"].eqNullSafe(c["s"]) & (c["shard"] == c["h"]))
+    # At most MOST_SHARDS rows per source.
+    joined = with_ends.join(F.broadcast(dealt), c["source"].eqNullSafe(c["s"]) & (c["shard"] == c["h"]))
     is_cut = (last_pass > 0) & (last_pass < c["size"])
     # At most one row for each shard: the words of these parts are dealt anew.
     cut = joined.where(is_cut).select(
