@@ -29,13 +29,13 @@ from pyspark.sql import functions as F
 from skytrail.llm.text import encoded
 from skytrail.workspace import fresh_folder
 
-KNOWN_WORDS = 131_072
+KNOWN_WORDS = 262_144
 OWN_CLASSES = 4096
 ENDING_BYTES, ENDING_CLASSES = 3, 1024
 END_CLASS = OWN_CLASSES + ENDING_CLASSES
 CLASSES = END_CLASS + 1
 END = b"\n"  # stands for the end of a text: no word holds it
-WINDOW = 64
+WINDOW, MARGIN = 512, 32  # words that Baum-Welch reads as one, and those it looks beyond them
 COUNTED_AT_ONCE = 500_000
 UNIT = 65536  # expected counts of words are kept as whole multiples of 1 / UNIT
 
@@ -103,8 +103,10 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
         if total > KNOWN_WORDS:
             break
         lowest = at
-    frequent = [] if lowest is None else words.where(level >= lowest).collect()
-    frequent = sorted(((-r.n, bytes(r.word)) for r in frequent))
+    frequent = []
+    if lowest is not None:
+        held = words.where(level >= lowest).select("word", "n").toArrow()
+        frequent = sorted((-n, word) for word, n in zip(held["word"].to_pylist(), held["n"].to_pylist()))
     sums = counts.groupBy(F.when(F.col("word") == END, END_CLASS).otherwise(ending_column()).alias("class"))
     tokens, distinct = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
     for r in sums.agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
@@ -192,37 +194,55 @@ class HiddenMarkovModel:
         return result
 
     def posteriors(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's probabilities of the states, texts in order; their sums by move and at the beginning."""
+        """Each token's probabilities of the states, texts in order; their sums by move and at the beginning.
+
+        Long texts are cut into windows, which all advance together. A window also
+        reads the ``MARGIN`` words before and after it, so its states, and the move to the
+        next window, are those of the whole text but for what lies further away.
+        """
         k, flat = len(self.first), np.concatenate(texts)
         ends = np.cumsum([len(text) for text in texts])
         begins = np.r_[0, ends[:-1]]
-        windows = [(i, min(WINDOW, end - i), i == begin) for begin, end in zip(begins.tolist(), ends.tolist()) for i in range(begin, end, WINDOW)]
-        windows.sort(key=lambda w: -w[1])
-        starts, lengths, opening = map(np.array, zip(*windows))
+        windows = [
+            (max(begin, i - MARGIN), min(end, i + WINDOW + MARGIN), i, min(end, i + WINDOW))
+            for begin, end in zip(begins.tolist(), ends.tolist())
+            for i in range(begin, end, WINDOW)
+        ]
+        windows.sort(key=lambda w: w[0] - w[1])
+        starts, stops, own, own_end = map(np.array, zip(*windows))
+        opening = np.isin(starts, begins)
+        lengths = stops - starts
         active = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left").tolist()
-        # A window inside a text begins in any state, as often as the states occur.
-        usual = np.linalg.matrix_power(self.next, 64)[0]
-        forward, scales, emitted = [], [], []
+        usual = np.linalg.matrix_power(self.next, 64)[0]  # as often as the states occur
+        move, emission = self.next.astype(np.float32), self.emit.astype(np.float32)
+        back_move, ones = np.ascontiguousarray(move.T), np.ones(k, np.float32)
+        forward, scaled = [], []
         for t, n in enumerate(active):
-            emit = self.emit[flat[starts[:n] + t]]
-            state = np.where(opening[:, None], self.first, usual) if t == 0 else forward[-1][:n] @ self.next
-            state = state * emit
-            scale = state.sum(1, keepdims=True)
-            forward.append(state / scale)
-            scales.append(scale)
-            emitted.append(emit)
+            emit = emission[flat[starts[:n] + t]]
+            state = np.where(opening[:, None], self.first, usual).astype(np.float32) if t == 0 else forward[-1][:n] @ move
+            state *= emit
+            scale = (1 / (state @ ones))[:, None]
+            state *= scale
+            emit *= scale
+            forward.append(state)
+            scaled.append(emit)
         moves, posterior = np.zeros((k, k)), np.empty((len(flat), k), np.float32)
-        back = np.ones((active[-1], k))
+        back = np.ones((active[-1], k), np.float32)
         for t in range(len(active) - 1, -1, -1):
-            n = active[t]
+            n, at = active[t], starts[: active[t]] + t
+            # Only words near an end can lie in another window's part.
+            counted = slice(None) if MARGIN <= t < WINDOW else (at >= own[:n]) & (at < own_end[:n])
             if t + 1 < len(active):
                 m = active[t + 1]
-                ahead = emitted[t + 1] * back / scales[t + 1]
-                moves += forward[t][:m].T @ ahead
-                back = np.ones((n, k))
-                back[:m] = ahead @ self.next.T
-            posterior[starts[:n] + t] = forward[t] * back
-        return posterior, moves * self.next, posterior[begins].sum(0)
+                ahead = scaled[t + 1] * back
+                if isinstance(counted, slice):
+                    moves += forward[t][:m].T @ ahead
+                else:
+                    moves += forward[t][:m][counted[:m]].T @ ahead[counted[:m]]
+                back = np.ones((n, k), np.float32)
+                np.matmul(ahead, back_move, out=back[:m])
+            posterior[at[counted]] = (forward[t] * back)[counted]
+        return posterior, moves * self.next, posterior[begins].sum(0, dtype=np.float64)
 
     def expected_counts(self, texts: list[np.ndarray]) -> np.ndarray:
         """Rows by class, then by state for the next state, then one for the first state."""
@@ -366,16 +386,16 @@ def score_texts(
     by_word = HiddenMarkovModel(model.first, model.next, emissions.emit(classes, expected))
 
     def packed(*sums: pa.Array) -> pa.Array:
-        rows = np.stack([s.to_numpy() for s in sums], axis=1)
+        rows = np.stack([s.to_numpy() / UNIT for s in sums], axis=1).astype(np.float32)
         return pa.array([row.tobytes() for row in rows], pa.binary())
 
     def sequence(tokens: pa.Array, places: pa.Array, sums: pa.Array) -> pa.Array:
         """Scores, with the joined words' probabilities put in at their places among the others."""
         scores = []
-        for start in range(0, len(tokens), 1024):
+        for start in range(0, len(tokens), 4096):
             texts, joined, shared = [], [], [np.empty(0, np.int64)]
             n = len(classes)
-            for data, at, found in zip(*(column.slice(start, 1024).to_pylist() for column in (tokens, places, sums))):
+            for data, at, found in zip(*(column.slice(start, 4096).to_pylist() for column in (tokens, places, sums))):
                 text = np.frombuffer(data, np.int32)
                 if at:
                     text = text.copy()
@@ -385,7 +405,7 @@ def score_texts(
                     joined += found
                     n += len(at)
                 texts.append(text)
-            counts = np.frombuffer(b"".join(joined), np.int64).reshape(-1, states) / UNIT
+            counts = np.frombuffer(b"".join(joined), np.float32).reshape(-1, states)
             emit = np.vstack([by_word.emit, emissions.emit(np.concatenate(shared), counts)])
             scores.append(HiddenMarkovModel(by_word.first, by_word.next, emit).forward(texts))
         return pa.array(np.concatenate(scores) if scores else [], pa.float64())
