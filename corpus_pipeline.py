@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skytrail.llm import factorisation_machine, jobs, mixing, packing, quality_rules, simhash
 from skytrail.workspace import fresh_folder
@@ -42,8 +43,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """Place the token ids of all documents in sequences of 2048.
+
+    Mixing repeats documents: ``copy`` is a number of its own for each row, so that
+    the pieces of a text can be put together again.
+    """
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    numbered = docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("copy")).alias("document"), "text")
+    return packing.pack_documents(numbered, ranks, key="document", with_ids=True).select("document.*", "*").drop("document")
 
 
 STAGES = [
