@@ -96,13 +96,14 @@ def _packed(pieces: pa.Table, capacity: int) -> pa.Table:
     """One group's pieces with their sequence and offset: longest first."""
     lengths = pieces["length"].to_numpy()
     order = np.lexsort((pieces["start"].to_numpy(), pieces["ids_crc32"].to_numpy(), -lengths))
-    bins, offsets = first_fit(lengths[order].tolist(), capacity)
+    placed = np.empty((2, len(order)), np.int64)
+    placed[:, order] = first_fit(lengths[order].tolist(), capacity)
     group = pieces["group"][0].as_py()
+    # The pieces stay as they lie: their ids are not copied.
     return (
         pieces.drop_columns("group")
-        .take(pa.array(order))
-        .append_column("sequence_id", pa.array(np.array(bins, np.int64) + (group << 32)))
-        .append_column("offset", pa.array(offsets, pa.int64()))
+        .append_column("sequence_id", pa.array(placed[0] + (group << 32)))
+        .append_column("offset", pa.array(placed[1]))
     )
 
 
@@ -114,6 +115,7 @@ def pack_documents(
     key: str = "doc_id",
     text: str = "text",
     with_ids: bool = False,
+    group_rows: int = GROUP_ROWS,
     seed: int = 42,
 ) -> DataFrame:
     """Where each piece of each document lies in sequences of at most ``capacity`` tokens.
@@ -122,7 +124,8 @@ def pack_documents(
     tokens. Returns per piece the key, ``start`` in the document, ``length``,
     ``ids_crc32``, ``doc_tokens``, ``sequence_id``, and ``offset`` there; with
     ``with_ids`` also ``ids``. Pieces in a sequence follow each other without
-    gaps. ``ranks`` is a file of byte-level merge ranks that every worker can read.
+    gaps. A task holds a group of about ``group_rows`` documents at once; fewer need
+    less memory, which counts with ids, and leave a little more padding. ``ranks`` is a file of byte-level merge ranks that every worker can read.
 
     A NULL or empty text gives one piece with the end id alone. Repeated rows are
     packed as often as they occur. An empty table gives no rows.
@@ -147,7 +150,7 @@ def pack_documents(
                     columns.append(pa.array([row[4] for row in rows], pa.list_(pa.int32())))
                 yield pa.RecordBatch.from_arrays(columns, [name for name, _ in fields])
 
-    groups = docs.count() // GROUP_ROWS + 1
+    groups = docs.count() // group_rows + 1
     schema = ", ".join(f"{name} {kind}" for name, kind in fields)
     pieces = docs.select(F.col(key), F.col(text).cast("string")).mapInArrow(cut, schema)
     grouped = pieces.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "key", "doc_tokens"), F.lit(groups)))
