@@ -259,6 +259,13 @@ def _texts(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(data, np.int32) for data in column.to_pylist()]
 
 
+def estimated(expected: np.ndarray, priors: np.ndarray) -> HiddenMarkovModel:
+    """The model that ``expected_counts`` make most likely, smoothed."""
+    emit = expected[:CLASSES] + priors[:, None] * 100
+    moves, first = expected[CLASSES:-1] + 1, expected[-1] + 1
+    return HiddenMarkovModel(first / first.sum(), moves / moves.sum(1, keepdims=True), emit / emit.sum(0))
+
+
 def train(texts: DataFrame, vocabulary: Vocabulary, states: int = 8, rounds: int = 8, seed: int = 42) -> HiddenMarkovModel:
     """Baum-Welch over the classes of all ``tokens``; each round sums the counts of every partition."""
     priors, classes = vocabulary.priors, vocabulary.classes
@@ -283,14 +290,22 @@ def train(texts: DataFrame, vocabulary: Vocabulary, states: int = 8, rounds: int
         total = np.zeros((CLASSES + states + 1, states))
         for row in sums.collect():  # at most one per class and state
             total[row.row] = row[1:]
-        emit = total[:CLASSES] + priors[:, None] * 100
-        moves, first = total[CLASSES:-1] + 1, total[-1] + 1
-        model = HiddenMarkovModel(first / first.sum(), moves / moves.sum(1, keepdims=True), emit / emit.sum(0))
+        model = estimated(total, priors)
     return model
 
 
+def other_counts(states: int) -> list[bytes]:
+    """Names of the rows for moves from each state, first states and the end; no word holds a space."""
+    return [b" %d" % i for i in range(states + 2)]
+
+
 def words_by_state(texts: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel) -> DataFrame:
-    """``word``, its count ``n``, and ``s0``, ``s1``, ...: how often each state is expected to have emitted it, times ``UNIT``."""
+    """A last round of Baum-Welch whose counts are kept for each word.
+
+    Returns ``word``, its count ``n``, and ``s0``, ``s1``, ...: how often each state is
+    expected to have emitted it, times ``UNIT``. Rows with ``n`` 0 have the counts of
+    moves, of first states and of the end, named by ``other_counts``.
+    """
     words, classes, states = vocabulary.words, vocabulary.classes, len(model.first)
     columns = ["n", *(f"s{i}" for i in range(states))]
 
@@ -298,13 +313,14 @@ def words_by_state(texts: DataFrame, vocabulary: Vocabulary, model: HiddenMarkov
         return pa.RecordBatch.from_arrays([found, *map(pa.array, sums.astype(np.int64).T)], ["word", *columns])
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(classes), states + 1))
+        total, path = np.zeros((len(classes), states + 1)), np.zeros((states + 1, states))
         for batch in batches:
             for start in range(0, len(batch), 1024):
                 part = batch.slice(start, 1024)
                 texts = _texts(part.column(0))
                 tokens = np.concatenate(texts)
-                posterior, _, _ = model.posteriors([classes[text] for text in texts])
+                posterior, moves, first = model.posteriors([classes[text] for text in texts])
+                path += np.vstack([moves, first])
                 values = np.c_[np.ones(len(tokens), np.float32), np.rint(posterior * UNIT)]
                 total += _sums(tokens, values, len(classes))
                 others = part.column(1).flatten().dictionary_encode()
@@ -312,6 +328,8 @@ def words_by_state(texts: DataFrame, vocabulary: Vocabulary, model: HiddenMarkov
                 yield rows(others.dictionary, _sums(others.indices.to_numpy(), values[new], len(others.dictionary)))
         used = np.flatnonzero(total[: len(words), 0])
         yield rows(pa.array([words[i] for i in used.tolist()], pa.binary()), total[used])
+        path = np.vstack([path * UNIT, total[-1, 1:]])
+        yield rows(pa.array(other_counts(states), pa.binary()), np.c_[np.zeros(len(path)), path])
 
     schema = "word binary, " + ", ".join(f"{c} long" for c in columns)
     found = texts.select("tokens", "others").mapInArrow(expect, schema)
@@ -365,23 +383,27 @@ def score_texts(
     encode(rows, words).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
     texts = read(f"{folder}/texts")
     training = texts.where(~F.col("held_out"))
-    model = train(training, words, states, rounds)
+    model = train(training, words, states, rounds - 1)
     words_by_state(training, words, model).write.parquet(f"{folder}/words")
     by_state = read(f"{folder}/words")
     columns = [f"s{i}" for i in range(states)]
-    rare = by_state.where(F.col("n") < words.least_count)
+    rare = by_state.where((F.col("n") < words.least_count) & (F.col("n") > 0))
 
     # Expected counts of the held words, by token number, and of each class.
     n_held = len(words.words)
     classes, place = words.classes, {word: i for i, word in enumerate(words.words)}
     expected, in_class = np.zeros((len(classes), states)), np.zeros((CLASSES, states))
-    held = by_state.where(F.col("n") >= words.least_count).toArrow()
+    held = by_state.where((F.col("n") >= words.least_count) & (F.col("n") > 0)).toArrow()
     at = [place[word] for word in held["word"].to_pylist()]
     for s, column in enumerate(columns):
         expected[at, s] = held[column].to_numpy() / UNIT
     np.add.at(in_class, classes, expected)
     for row in rare.groupBy(ending_column().alias("class")).agg(*(F.sum(c) for c in columns)).collect():
         in_class[row[0]] += np.array(row[1:]) / UNIT
+    others = {bytes(r.word): r[2:] for r in by_state.where("n = 0").collect()}
+    path = np.array([others.get(name, [0] * states) for name in other_counts(states)]) / UNIT
+    in_class[END_CLASS] = path[-1]
+    model = estimated(np.vstack([in_class, path[:-1]]), words.priors)
     emissions = WordEmissions.fitted(model, words, in_class)
     by_word = HiddenMarkovModel(model.first, model.next, emissions.emit(classes, expected))
 
