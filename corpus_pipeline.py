@@ -50,7 +50,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     numbered = docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("copy")).alias("document"), "text")
-    return packing.pack_documents(numbered, ranks, key="document", with_ids=True, group_rows=1024).select("document.*", "*").drop("document")
+    packed = packing.pack_documents(numbered, ranks, key="document", with_ids=True, group_rows=1024)
+    return packed.select("document.*", "*").drop("document")
 
 
 STAGES = [
