@@ -10,6 +10,7 @@ least possible distance first, and stops when none can hold a better vector.
 from __future__ import annotations
 
 import heapq
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -116,6 +117,13 @@ def whole_vectors(rows: DataFrame, key: str, vector: str, scale: int) -> DataFra
     )
 
 
+def _unique(vectors: DataFrame, width: int, parts: int) -> DataFrame:
+    """One vector of ``width`` components for each id, the ids spread over ``parts`` partitions."""
+    missing = F.array_repeat(F.lit(0.0), F.lit(width) - F.size("vector"))
+    full = vectors.select("id", F.concat("vector", missing).alias("vector"))
+    return full.repartition(parts, "id").groupBy("id").agg(F.max("vector").alias("vector"))
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
@@ -126,38 +134,62 @@ def largest_products(
     """The ``k`` rows with the largest inner products for every query row, itself excepted.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner
-    product of floor(scale * x). Ties go to the smaller id. Rows with a NULL key,
-    or without a whole vector, take no part. All vectors must have one length.
+    product of floor(scale * x), exact up to 2**53. Ties go to the smaller id. Rows
+    with a NULL key, or without a whole vector, take no part. Vectors shorter than
+    the longest, empty ones too, count as ending in zeros. Of rows that share an id,
+    the one with the largest vector, compared component by component, stands for all.
 
-    Queries are sent out in blocks of about ``QUERY_ROWS``. Each task builds the
-    trees of its rows and carries a query's best results from tree to tree.
+    The trees are built once and stored. Queries are sent out in blocks of about
+    ``QUERY_ROWS``; each task carries a query's best results from tree to tree.
     """
     spark, folder = rows.sparkSession, fresh_folder(rows.sparkSession, "largest-products")
     whole = whole_vectors(rows, key, vector, scale)
-    queries = whole_vectors(rows.where(is_query), key, vector, scale)
     squares = F.aggregate("vector", F.lit(0.0), lambda total, v: total + v * v)
-    longest, n_rows = whole.agg(F.max(squares), F.count("*")).first()
-    result = "query_id long, vec_id long, score long"
+    longest, width, n_rows = whole.agg(F.max(squares), F.max(F.size("vector")), F.count("*")).first()
+    nothing = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     if not n_rows:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    blocks = queries.count() // QUERY_ROWS + 1
-    trees = whole.repartition(n_rows // TREE_ROWS + 1, "id")
-    for block in range(blocks):
-        chosen = queries.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow()
-        asked, points = chosen["id"].to_pylist(), _matrix(chosen["vector"].combine_chunks()) if len(chosen) else None
+        return nothing
+    width = max(width, 1)
+
+    def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                tree = Tree(batch.column(0).to_numpy(), _matrix(batch.column(1)), longest)
+                yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(tree)], pa.binary())], ["tree"])
+
+    # Uncompressed, so that Spark's limit on what a task reads also limits its memory.
+    planted = _unique(whole, width, n_rows // TREE_ROWS + 1).mapInArrow(plant, "tree binary")
+    planted.write.option("compression", "none").parquet(f"{folder}/trees")
+    trees = spark.read.schema("tree binary").parquet(f"{folder}/trees")
+
+    asking = whole_vectors(rows.where(is_query), key, vector, scale)
+    n_queries = asking.count()
+    if not n_queries:
+        return nothing
+    blocks = n_queries // QUERY_ROWS + 1
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
+    _unique(asking, width, blocks).select("*", block).write.partitionBy("block").parquet(f"{folder}/queries")
+    queries = spark.read.schema("id long, vector array<double>, block long").parquet(f"{folder}/queries")
+    for number in range(blocks):
+        chosen = queries.where(F.col("block") == number).select("id", "vector").toArrow()
+        if not len(chosen):
+            continue
+        asked, points = chosen["id"].to_pylist(), _matrix(chosen["vector"].combine_chunks())
 
         def search(batches: Iterator[pa.RecordBatch], asked=asked, points=points) -> Iterator[pa.RecordBatch]:
             best: list[list[tuple[int, int]]] = [[] for _ in asked]
             for batch in batches:
-                if len(batch) and asked:
-                    tree = Tree(batch.column(0).to_numpy(), _matrix(batch.column(1)), longest)
+                for stored in batch.column(0):
+                    tree = pickle.loads(stored.as_buffer())
                     for own, point, found in zip(asked, points, best):
                         tree.search(point, own, found, k)
             found = [(q, -i, score) for q, entries in zip(asked, best) for score, i in entries]
             columns = [pa.array(column, pa.int64()) for column in zip(*found)] or [pa.array([], pa.int64())] * 3
             yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
 
-        trees.mapInArrow(search, result).write.mode("append").parquet(f"{folder}/found")
+        result = trees.mapInArrow(search, "query_id long, vec_id long, score long")
+        result.write.parquet(f"{folder}/found/{number}")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = spark.read.parquet(f"{folder}/found").withColumn("rank", F.row_number().over(order))
+    stored = spark.read.schema("query_id long, vec_id long, score long").option("recursiveFileLookup", "true")
+    found = stored.parquet(f"{folder}/found").withColumn("rank", F.row_number().over(order))
     return found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -2,6 +2,7 @@
 
 import gzip
 import math
+import pickle
 import random
 
 import numpy as np
@@ -83,3 +84,23 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert m_tree.largest_products(table.limit(0), F.lit(True)).count() == 0
     few = m_tree.largest_products(table.where("vec_id < 3"), F.lit(True)).collect()
     assert len(few) == 6
+    assert m_tree.largest_products(table, F.lit(False)).count() == 0
+
+
+def test_trees_are_built_once_for_all_queries(spark, scratch, monkeypatch):
+    monkeypatch.setattr(m_tree, "TREE_ROWS", 100)
+    monkeypatch.setattr(m_tree, "QUERY_ROWS", 50)
+    monkeypatch.setattr(m_tree, "fresh_folder", lambda spark, name: f"{scratch}/{name}")
+    table = spark.range(400).select(F.col("id").alias("vec_id"), F.array(F.sin("id"), F.cos("id")).alias("embedding"))
+    assert m_tree.largest_products(table, F.lit(True), k=3).count() == 1200
+    trees = [pickle.loads(r.tree) for r in spark.read.parquet(f"{scratch}/largest-products/trees").collect()]
+    assert len(trees) == 5 and sorted(i for tree in trees for i in tree.ids) == list(range(400))
+
+
+def test_uneven_vectors_and_repeated_ids(spark):
+    rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (1, [0.5, 9.0]), (2, []), (3, [3.0]), (4, [0.0, 1.0, 5.0]), (4, [0.0, 1.0, 5.0]), (5, [-1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = m_tree.largest_products(table, F.col("vec_id") < 3, k=3, scale=1).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 3, 3), (1, 2, 4, 2), (1, 3, 2, 0), (2, 1, 1, 0), (2, 2, 3, 0), (2, 3, 4, 0)]
+    empty = m_tree.largest_products(spark.createDataFrame([(1, []), (2, [])], table.schema), F.lit(True)).collect()
+    assert sorted(map(tuple, empty)) == [(1, 1, 2, 0), (2, 1, 1, 0)]
