@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skytrail import operators as ops
 from skytrail.jobs.sql import AIRBORNE_PREDICATE, SILVER_FROM_BRONZE, USABLE_ROWS_PREDICATE
 from skytrail.jobs.tables import BRONZE_TABLE, bronze, table_path
-from skytrail.plans import layers
+from skytrail.plans import compaction, layers
+from skytrail.sources.layers import bronze_scan
+from skytrail.workspace import fresh_folder
 
 
 def bronze_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,3 +100,10 @@ SELECT (SELECT count(*) FROM flagged) AS raw_rows,
        (SELECT coalesce(sum(rows_in_key - 1), 0) FROM usable_keys) AS duplicate_rows,
        (SELECT count(*) FROM usable_keys) AS kept_rows
 """
+
+
+def compact_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the Bronze layer anew in few large files; returns its rows, read back from them."""
+    target = fresh_folder(spark, "compact_bronze")
+    compaction.compact_bronze(spark, table_path(source_dir, BRONZE_TABLE), target)
+    return bronze_scan(spark, target)

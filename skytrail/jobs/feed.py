@@ -72,6 +72,11 @@ FROM runs GROUP BY aircraft_id, callsign, country, run
 """
 
 
+def flight_outline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every flight's path in few points, at most a kilometre off."""
+    return feed.flight_outline(ops.clean_observations(bronze(spark, source_dir)), error_m=1000.0, gap_s=1800)
+
+
 def publish_snapshot_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish newly landed snapshots as topic records until caught up; returns
     the content of all records published so far."""
@@ -140,3 +145,10 @@ def quarantine_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 QUARANTINED_RECORDS_SQL = SPOILT_RECORDS_SQL
+
+
+def replay_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observations recovered from messages with mere formatting faults, appended to Bronze once each."""
+    folder = layer_folder(spark, "replay_quarantine")
+    records = landed_topic_stream(spark, table_path(source_dir, MESSAGES_TABLE))
+    return ingest.replay_quarantine(records, f"{folder}/quarantine", f"{folder}/bronze", f"{folder}/checkpoint")

@@ -22,6 +22,12 @@ def close_encounters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 _PLACED = "aircraft_id IS NOT NULL AND observed_at IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180"
 
+# Metres to a neighbour whose columns end in its number.
+_WAY_M = (
+    "2 * 6371000 * asin(least(1, sqrt(pow(sin(radians(lat{n} - latitude) / 2), 2)"
+    " + cos(radians(latitude)) * cos(radians(lat{n})) * pow(sin(radians(lon{n} - longitude) / 2), 2))))"
+)
+
 NEAR_AIRCRAFT_SQL = f"""
 WITH {SILVER_FROM_BRONZE.strip()},
 placed AS (SELECT *, lower(aircraft_id) AS id FROM silver WHERE {_PLACED} AND isfinite(altitude_m)),
@@ -83,6 +89,32 @@ FROM counts GROUP BY country
 """
 
 
+def sensor_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean observations that can't be true: impossible positions, heights, speeds and jumps."""
+    return traffic.sensor_anomalies(_silver(spark, source_dir))
+
+
+IMPOSSIBLE_SIGHTINGS_SQL = f"""
+WITH {SILVER_FROM_BRONZE.strip()},
+neighbours AS (
+  SELECT *, lag(observed_at) OVER w AS t0, lag(latitude) OVER w AS lat0, lag(longitude) OVER w AS lon0,
+         lead(observed_at) OVER w AS t1, lead(latitude) OVER w AS lat1, lead(longitude) OVER w AS lon1
+  FROM silver WHERE {_PLACED} WINDOW w AS (PARTITION BY aircraft_id ORDER BY observed_at)
+), jumps AS (
+  SELECT aircraft_id, observed_at FROM neighbours
+  WHERE {_WAY_M.format(n=0)} > 400 * (observed_at - t0) AND {_WAY_M.format(n=1)} > 400 * (t1 - observed_at)
+), judged AS (
+  SELECT aircraft_id, observed_at, latitude, longitude, altitude_m, speed_ms,
+         list_filter([CASE WHEN abs(latitude) > 90 OR abs(longitude) > 180 THEN 'position' END,
+                      CASE WHEN altitude_m > 20000 THEN 'altitude' END, CASE WHEN speed_ms > 400 THEN 'speed' END,
+                      CASE WHEN (aircraft_id, observed_at) IN (SELECT (aircraft_id, observed_at) FROM jumps) THEN 'jump' END],
+                     lambda fault: fault IS NOT NULL) AS faults
+  FROM silver
+)
+SELECT * FROM judged WHERE len(faults) > 0
+"""
+
+
 def traffic_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Observations and different aircraft by hour of day, country and height band, with every subtotal."""
     return traffic.traffic_cube(_silver(spark, source_dir), band_m=3000)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skytrail.functions import decode_payload, parse_json
+from skytrail.functions.geo import outline
+from skytrail.functions.numbers import DECIMAL_TEXT
 from skytrail.operators.cleaning import drop_incomplete, filter_airborne
 from skytrail.operators.shaping import message_fields, messages_to_observations
 from skytrail.schema import GOLD_KEY, MESSAGE_FIELDS, MESSAGE_SCHEMA
@@ -44,11 +49,12 @@ def bronze_freshness(observations: DataFrame, records: DataFrame) -> DataFrame:
     return both.withColumn("lag_s", F.col("newest_record_at") - F.col("last_observed_at"))
 
 
-def flight_log(silver: DataFrame, gap_s: int = 1800, part_s: int = 21_600) -> DataFrame:
-    """Flights: runs of sightings of an aircraft under one callsign without more than ``gap_s`` between two.
+def _flights(silver: DataFrame, within: dict[str, Column], across: dict[str, Column], gap_s: int, part_s: int) -> DataFrame:
+    """One row per run of sightings of an aircraft under one callsign without more than ``gap_s`` between two.
 
     Runs are found within parts of ``part_s`` seconds first and then joined across
     them, so that an aircraft with a large share of all rows is split by time.
+    ``within`` sums up a part's sightings; ``across`` sums up those parts.
     """
     key = list(GOLD_KEY)
     part = F.floor(F.col("observed_at") / part_s)
@@ -63,23 +69,35 @@ def flight_log(silver: DataFrame, gap_s: int = 1800, part_s: int = 21_600) -> Da
     runs = numbered(timed, [*key, "part"], "observed_at", "observed_at").groupBy(*key, "part", "run").agg(
         F.min("observed_at").alias("started_at"),
         F.max("observed_at").alias("ended_at"),
-        F.min_by(F.struct("latitude", "longitude"), "observed_at").alias("start"),
-        F.max_by(F.struct("latitude", "longitude"), "observed_at").alias("end"),
-        F.max("altitude_m").alias("max_altitude_m"),
         F.count("*").alias("sightings"),
+        *[value.alias(name) for name, value in within.items()],
     )
     flights = numbered(runs.drop("run"), key, "started_at", "ended_at").groupBy(*key, "run").agg(
         F.min("started_at").alias("first"),
         F.max("ended_at").alias("last"),
-        F.min_by("start", "started_at").alias("start"),
-        F.max_by("end", "ended_at").alias("end"),
-        F.max("max_altitude_m").alias("max_altitude_m"),
         F.sum("sightings").alias("sightings"),
+        *[value.alias(name) for name, value in across.items()],
     )
-    return flights.select(
-        *key,
-        F.col("first").alias("started_at"),
-        F.col("last").alias("ended_at"),
+    return flights.drop("run").withColumnsRenamed({"first": "started_at", "last": "ended_at"})
+
+
+def flight_log(silver: DataFrame, gap_s: int = 1800, part_s: int = 21_600) -> DataFrame:
+    """Flights: runs of sightings of an aircraft under one callsign without more than ``gap_s`` between two."""
+    place = F.struct("latitude", "longitude")
+    within = {
+        "start": F.min_by(place, "observed_at"),
+        "end": F.max_by(place, "observed_at"),
+        "max_altitude_m": F.max("altitude_m"),
+    }
+    across = {
+        "start": F.min_by("start", "started_at"),
+        "end": F.max_by("end", "ended_at"),
+        "max_altitude_m": F.max("max_altitude_m"),
+    }
+    return _flights(silver, within, across, gap_s, part_s).select(
+        *GOLD_KEY,
+        "started_at",
+        "ended_at",
         F.col("start.latitude").alias("start_latitude"),
         F.col("start.longitude").alias("start_longitude"),
         F.col("end.latitude").alias("end_latitude"),
@@ -89,6 +107,28 @@ def flight_log(silver: DataFrame, gap_s: int = 1800, part_s: int = 21_600) -> Da
     )
 
 
+def flight_outline(silver: DataFrame, error_m: float = 1000.0, gap_s: int = 1800, part_s: int = 21_600) -> DataFrame:
+    """Each flight's path in few sightings, from which no other one lies more than ``error_m`` metres away.
+
+    Between two points of the path an aircraft is taken to move evenly in latitude
+    and longitude, the shorter way round. No inner point could be left out alone.
+    Silver holds at most one sighting of an aircraft a second, so a flight of a
+    day has no more than 86,400 of them, however large the feed is.
+    """
+    sighting = F.struct("observed_at", "latitude", "longitude")
+    within = {"track": F.collect_list(sighting)}
+    across = {"track": F.array_sort(F.flatten(F.collect_list("track")))}
+
+    @F.pandas_udf("array<int>")
+    def kept(times: pd.Series, latitudes: pd.Series, longitudes: pd.Series) -> pd.Series:
+        return pd.Series([outline(*track, error_m) for track in zip(times, latitudes, longitudes)])
+
+    points = kept("track.observed_at", "track.latitude", "track.longitude")
+    return _flights(silver, within, across, gap_s, part_s).select(
+        *GOLD_KEY, "started_at", "sightings", F.transform(points, lambda i: F.get("track", i)).alias("path")
+    )
+
+
 def live_traffic(records: DataFrame, bucket_s: int = 3600) -> DataFrame:
     """Different aircraft in the air per bucket of observation time and country.
 
@@ -138,3 +178,34 @@ def spoilt_messages(records: DataFrame) -> DataFrame:
     spoilt = F.when(unreadable, F.array(nothing)).when(F.size(lost) > 0, F.array(lost))
     marked = parsed.select("topic", "partition", "offset", "value", F.explode(spoilt).alias("lost_fields"))
     return marked.dropDuplicates(["topic", "partition", "offset"])
+
+
+def repaired_messages(spoilt: DataFrame) -> DataFrame:
+    """Add ``reading`` to spoilt records: the observation with formatting faults mended, NULL if that recovers nothing.
+
+    A list of a single object counts as that object, a decimal number in quotation
+    marks as that number, and a time with a fraction is rounded down. Fields that
+    hold anything else stay NULL.
+    """
+    payload = decode_payload("value")
+    single = F.size(F.from_json(payload, "array<string>")) == 1
+    inner = F.regexp_extract(payload, r"(?s)^\s*+\[\s*+(\{.*\})\s*+\]\s*+$", 1)
+    wrapped = payload.rlike(r"^\s*\[")
+    opened = spoilt.withColumn("wrapped", wrapped).withColumn("payload", F.when(~wrapped, payload).when(single, inner))
+    texts = T.StructType([T.StructField(name, T.StringType()) for name in (*_NUMBER_FIELDS, _BROKEN)])
+    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": _BROKEN}
+    opened = opened.withColumn("message", parse_json("payload")).withColumn("texts", F.from_json("payload", texts, options))
+
+    fields, gained = [], []
+    for wire, typed in message_fields(F.col("message"), F.col("payload")).items():
+        value = typed
+        if wire in _NUMBER_FIELDS:
+            text = F.col(f"texts.{wire}")
+            kind = MESSAGE_SCHEMA[wire].dataType
+            number = F.floor(text.try_cast("decimal(38,18)")).try_cast(kind) if kind == T.LongType() else text.try_cast(kind)
+            value = F.coalesce(typed, F.when(text.rlike(DECIMAL_TEXT), number))
+        fields.append(value.alias(dict(MESSAGE_FIELDS)[wire]))
+        gained.append(value.isNotNull() & (F.col("wrapped") | typed.isNull()))
+    whole = F.col("texts").isNotNull() & F.col(f"texts.{_BROKEN}").isNull()
+    reading = F.when(whole & reduce(Column.__or__, gained), F.struct(*fields))
+    return opened.select(*spoilt.columns, reading.alias("reading"))

@@ -44,6 +44,55 @@ def with_next(sightings: DataFrame, keys: list[str], columns: list[str], gap_s:
     return found.withColumn("next", F.when(F.col("next.observed_at") - time <= gap_s, F.col("next")))
 
 
+def with_neighbours(sightings: DataFrame, keys: list[str], columns: list[str], part_s: int = 21_600) -> DataFrame:
+    """Add ``previous`` and ``next``: ``columns`` of the sightings before and after of the same key, however far away.
+
+    Each key is looked at in parts of ``part_s`` seconds. Only the first and last rows
+    of the parts are then put in order across them.
+    """
+    row = F.struct("observed_at", *columns)
+    within = Window.partitionBy(*keys, "part").orderBy("observed_at")
+    across = Window.partitionBy(*keys).orderBy("observed_at")
+    rows = sightings.withColumn("part", F.floor(F.col("observed_at") / part_s))
+    rows = rows.withColumns({"previous": F.lag(row).over(within), "next": F.lead(row).over(within)})
+    edge = F.col("previous").isNull() | F.col("next").isNull()
+    edges = rows.where(edge).withColumns(
+        {"previous": F.coalesce("previous", F.lag(row).over(across)), "next": F.coalesce("next", F.lead(row).over(across))}
+    )
+    return rows.where(~edge).unionByName(edges).drop("part")
+
+
+def sensor_anomalies(
+    silver: DataFrame, altitude_m: float = 20_000.0, speed_ms: float = 400.0, jump_ms: float = 400.0, part_s: int = 21_600
+) -> DataFrame:
+    """Observations that can't be true, with their ``faults``: "position", "altitude", "speed" and "jump", in this order.
+
+    A position jumps if both the way from the aircraft's sighting before and the way
+    to the one after would need more than ``jump_ms``. Positions that don't exist are
+    no neighbours, and neither they nor rows without an aircraft or a time jump.
+    """
+    off_earth = (F.abs("latitude") > 90) | (F.abs("longitude") > 180)
+    comparable = ~off_earth & F.col("aircraft_id").isNotNull() & F.col("observed_at").isNotNull()
+    rows = with_neighbours(
+        silver.withColumn("comparable", comparable), ["aircraft_id", "comparable"], ["latitude", "longitude"], part_s
+    )
+
+    def too_far(other: str) -> Column:
+        way = distance_m(F.col("latitude"), F.col("longitude"), F.col(f"{other}.latitude"), F.col(f"{other}.longitude"))
+        return way > jump_ms * F.abs(F.col("observed_at") - F.col(f"{other}.observed_at"))
+
+    faults = {
+        "position": off_earth,
+        "altitude": F.col("altitude_m") > altitude_m,
+        "speed": F.col("speed_ms") > speed_ms,
+        "jump": F.col("comparable") & too_far("previous") & too_far("next"),
+    }
+    found = F.array_compact(F.array(*[F.when(fault, name) for name, fault in faults.items()]))
+    return rows.select(
+        "aircraft_id", "observed_at", "latitude", "longitude", "altitude_m", "speed_ms", found.alias("faults")
+    ).where(F.size("faults") > 0)
+
+
 def position_at(silver: DataFrame, every_s: int = 600, gap_s: int = 1800) -> DataFrame:
     """Where each aircraft was at every multiple of ``every_s`` seconds.
 

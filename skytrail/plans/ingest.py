@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from skytrail.operators import messages_to_observations, snapshots_to_observations
+from skytrail.operators.feed import repaired_messages, spoilt_messages
+from skytrail.schema import OBSERVATION_COLUMNS
 from skytrail.sources.layers import layer_append
 from skytrail.sources.topic import (
     POSITION_TOPIC,
@@ -15,7 +17,7 @@ from skytrail.sources.topic import (
     topic_publish,
     topic_records,
 )
-from skytrail.streaming import stream_append
+from skytrail.streaming import micro_batch_run, stream_append
 from skytrail.streaming.sink import trigger_options
 
 
@@ -85,6 +87,26 @@ def backfill_bronze(records: DataFrame, bronze_path: str) -> str:
     return layer_append(messages_to_observations(records), bronze_path, "backfill")
 
 
+def replay_quarantine(records: DataFrame, quarantine_path: str, bronze_path: str, checkpoint: str) -> DataFrame:
+    """Set aside the spoilt ones of a stream of records, and append to Bronze what can be read from them after all.
+
+    Both steps go on from their checkpoints, so no record is appended again on a
+    later run. The quarantine keeps all original bytes; a record there without a
+    ``reading`` is beyond repair. Returns the readings recovered so far.
+    """
+    spark = records.sparkSession
+    judged = repaired_messages(spoilt_messages(records))
+    micro_batch_run(stream_append(judged, quarantine_path, f"{checkpoint}/quarantine", "available_now"))
+
+    def recovered(reader) -> DataFrame:
+        stored = reader.schema(judged.schema).option("recursiveFileLookup", "true").parquet(quarantine_path)
+        return stored.where("reading is not null").select("topic", "partition", "offset", "reading.*")
+
+    readings = recovered(spark.readStream).select(*OBSERVATION_COLUMNS)
+    micro_batch_run(stream_append(readings, bronze_path, f"{checkpoint}/bronze", "available_now"))
+    return recovered(spark.read)
+
+
 def publish_snapshot_stream(
     snapshots: DataFrame,
     checkpoint: str,

@@ -51,6 +51,8 @@ def norm(v):
         if math.isinf(v):
             return str(v)
         return float(f"{v:.10g}")
+    if isinstance(v, list):
+        return tuple(norm(x) for x in v)
     return v
 
 

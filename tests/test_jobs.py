@@ -68,6 +68,8 @@ CASES = [
     (jt.position_at, jt.TENTH_MINUTE_POSITIONS_SQL),
     (jt.peak_traffic, jt.BUSIEST_SECONDS_SQL),
     (jt.traffic_cube, jt.TRAFFIC_SUBTOTALS_SQL),
+    (jt.sensor_anomalies, jt.IMPOSSIBLE_SIGHTINGS_SQL),
+    (jb.compact_bronze, js.BRONZE_ROWS_SQL),
 ]
 
 

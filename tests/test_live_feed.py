@@ -3,8 +3,9 @@
 import json
 
 from skytrail.operators.feed import live_traffic, newest_traffic, spoilt_messages
+from skytrail.plans.ingest import replay_quarantine
 from skytrail.schema import TOPIC_RECORD_SCHEMA
-from skytrail.sources import land_records, landed_topic_stream
+from skytrail.sources import bronze_scan, land_records, landed_topic_stream
 from skytrail.streaming import micro_batch_run, stream_append
 
 
@@ -54,3 +55,43 @@ def test_spoilt_messages_keep_their_bytes_and_name_what_is_lost(spark):
     got = sorted((r.offset, r.value and bytes(r.value), r.lost_fields) for r in found)
     assert got == [(i, v, lost) for i, (v, lost) in enumerate(cases) if lost is not False]
     assert spoilt_messages(spark.createDataFrame([], TOPIC_RECORD_SCHEMA)).collect() == []
+
+
+def test_recovered_observations_reach_bronze_once(spark, scratch):
+    # Payloads made up for the test, with formatting faults that can and can't be mended.
+    good = (None, None, None, 1.5, None, None, None, None)
+    cases = {
+        b'{"longitud":"1.5"}': good,
+        b' [ {"longitud":1.5} ] ': good,
+        b'[{"callsign":12.50,"timestamp":"-1.5"}]': (None, "12.50", None, None, None, None, None, -2),
+        b'{"id_vuelo":"a","altitud":"+1e3","velocidad":"n/a","timestamp":7.9}': ("a", None, None, None, None, 1000.0, None, 7),
+        b'{"latitud":"","altitud":"1 000"}': None,
+        b'{"timestamp":"99999999999999999999"}': None,
+        b'[{"longitud":1.5},{"longitud":1.5}]': None,
+        b'[[{"longitud":1.5}]]': None,
+        b'[{"longitud":null}]': None,
+        b"[{}]": None,
+        b"[]": None,
+        b'[{"longitud":1.5}': None,
+        b'{"longitud":"1.5","lat': None,
+        b'{"longitud":1.5}': None,
+        b'"1.5"': None,
+        b"": None,
+        None: None,
+    }
+    rows = [(None, v and bytearray(v), "t", 0, i, None, 0) for i, v in enumerate(cases)]
+
+    def replay(rows):
+        land_records(spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA), f"{scratch}/topic")
+        records = landed_topic_stream(spark, f"{scratch}/topic")
+        found = replay_quarantine(records, f"{scratch}/quarantine", f"{scratch}/bronze", f"{scratch}/ck").collect()
+        return sorted(tuple(r) for r in found), sorted(map(str, bronze_scan(spark, f"{scratch}/bronze").collect()))
+
+    found, bronze = replay(rows + rows[:3])
+    assert found == [("t", 0, i, *reading) for i, reading in enumerate(cases.values()) if reading]
+    assert len(bronze) == 4
+    assert replay(rows) == (found, bronze)
+    later, bronze = replay([(None, bytearray(b'{"longitud":"1.5"}'), "t", 0, 99, None, 0)])
+    assert later == [*found, ("t", 0, 99, *good)] and len(bronze) == 5
+    left = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/quarantine").where("reading is null")
+    assert {r.value and bytes(r.value) for r in left.collect()} == {v for v, reading in cases.items() if not reading} - {b'{"longitud":1.5}'}

@@ -5,10 +5,12 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import Row
 
 from skytrail.jobs.tables import bronze
 from skytrail.jobs.traffic import altitude_quantiles as altitude_job
 from skytrail.operators import clean_observations, traffic
+from skytrail.operators.feed import flight_log, flight_outline
 from skytrail.schema import OBSERVATION_SCHEMA
 
 R = 6_371_000
@@ -93,3 +95,46 @@ def test_a_span_of_days_needs_only_the_summaries(silver):
     first = traffic.altitude_quantiles(summaries, last_day=-86400).where("day_start is null").collect()
     expected = silver.where("observed_at < 0").groupBy("country").count().collect()
     assert {r.country: r.observations for r in first} == {r.country: r["count"] for r in expected}
+
+
+def test_anomalies_do_not_depend_on_the_parts(silver):
+    whole = sorted(map(str, traffic.sensor_anomalies(silver, part_s=10**9).collect()))
+    assert sorted(map(str, traffic.sensor_anomalies(silver, part_s=7).collect())) == whole
+    assert {fault for r in traffic.sensor_anomalies(silver).collect() for fault in r.faults} == {"position", "altitude", "jump"}
+
+
+def test_outlines_stay_near_every_sighting_and_hold_no_spare_point(spark, data_dir):
+    def near(track, a, b):
+        """Whether the sightings between two are within a kilometre of the even move from a to b."""
+        for r in track:
+            if a.observed_at < r.observed_at < b.observed_at:
+                share = (r.observed_at - a.observed_at) / (b.observed_at - a.observed_at)
+                way = (b.longitude - a.longitude + 180) % 360 - 180
+                at = Row(latitude=a.latitude + share * (b.latitude - a.latitude), longitude=a.longitude + share * way)
+                if distance(at, r) > 1000:
+                    return False
+        return True
+
+    rng = random.Random(8)
+    rows, lon, turn = [], 179.0, 0.0
+    for t in range(0, 40_000, 20):  # a long flight over 180 degrees, in two parts
+        turn = rng.uniform(-0.01, 0.01) if rng.random() < 0.02 else turn
+        lon = (lon + 0.002 + 180) % 360 - 180
+        rows.append(("long", None, "Fiji", lon, 10 + turn * (t % 900) / 20 + rng.uniform(0, 0.004), 9.0, 9.0, t))
+    made = spark.createDataFrame(rows, OBSERVATION_SCHEMA)
+    clean = clean_observations(bronze(spark, f"{data_dir}/sf0.001").unionByName(made)).where("abs(latitude) <= 90 and abs(longitude) <= 180").cache()
+    tracks = defaultdict(list)
+    for r in clean.where("observed_at is not null").orderBy("observed_at").collect():
+        tracks[r.aircraft_id, r.callsign, r.country].append(r)
+    flights = {(r.aircraft_id, r.callsign, r.country, r.started_at): r for r in flight_log(clean).collect()}
+    found = flight_outline(clean).collect()
+    assert len(found) == len(flights)
+    for r in found:
+        flight = flights[tuple(r[:4])]
+        track = [s for s in tracks[tuple(r[:3])] if flight.started_at <= s.observed_at <= flight.ended_at]
+        assert r.sightings == len(track) and {tuple(p) for p in r.path} <= {(s.observed_at, s.latitude, s.longitude) for s in track}
+        times = [p.observed_at for p in r.path]
+        assert times == sorted(set(times)) and (times[0], times[-1]) == (flight.started_at, flight.ended_at)
+        assert all(near(track, a, b) for a, b in zip(r.path, r.path[1:]))
+        assert not any(near(track, a, b) for a, b in zip(r.path, r.path[2:]))
+    assert 3 < len(next(r.path for r in found if r.aircraft_id == "long")) < 500
