@@ -135,6 +135,33 @@ GROUP BY 1, 2
 """
 
 
+def lost_contact_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Follow the topic until caught up, noting when each aircraft was heard;
+    returns the alerts for those that fell silent in the air."""
+    folder = layer_folder(spark, "lost_contact_alerts")
+    summaries = feed.contact_summaries(landed_topic_stream(spark, table_path(source_dir, MESSAGES_TABLE)))
+    micro_batch_run(
+        stream_append(summaries, f"{folder}/updates", f"{folder}/checkpoint", "available_now", output_mode="update")
+    )
+    updates = spark.read.schema(summaries.schema).option("recursiveFileLookup", "true").parquet(f"{folder}/updates")
+    return feed.lost_contact_alerts(updates)
+
+
+SILENT_AIRCRAFT_SQL = f"""
+WITH seconds AS (
+  SELECT aircraft_id, observed_at,
+         max(struct_pack(altitude_m, speed_ms, latitude, longitude)) FILTER (WHERE {USABLE_ROWS_PREDICATE} AND {AIRBORNE_PREDICATE}) AS best
+  FROM ({MESSAGE_OBSERVATIONS_SQL}) observations
+  WHERE aircraft_id IS NOT NULL AND observed_at IS NOT NULL GROUP BY 1, 2
+), silences AS (
+  SELECT *, lead(observed_at) OVER (PARTITION BY aircraft_id ORDER BY observed_at) AS back_at FROM seconds
+)
+SELECT aircraft_id, observed_at AS last_seen_at, back_at, best.latitude, best.longitude, best.altitude_m
+FROM silences, (SELECT CAST(floor(epoch(max("timestamp"))) AS BIGINT) AS newest_at FROM position_messages) newest
+WHERE best IS NOT NULL AND coalesce(back_at, newest_at) - observed_at > 1800
+"""
+
+
 def quarantine_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the topic records that Bronze can't hold in full to a quarantine
     table of their own, bytes unchanged; returns that table."""

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from skytrail.functions import decode_payload, parse_json
 from skytrail.functions.geo import outline
 from skytrail.functions.numbers import DECIMAL_TEXT
-from skytrail.operators.cleaning import drop_incomplete, filter_airborne
+from skytrail.operators.cleaning import drop_incomplete, filter_airborne, is_airborne, is_complete
 from skytrail.operators.shaping import message_fields, messages_to_observations
 from skytrail.schema import GOLD_KEY, MESSAGE_FIELDS, MESSAGE_SCHEMA
 
@@ -151,6 +151,52 @@ def newest_traffic(updates: DataFrame) -> DataFrame:
     return updates.groupBy("hour_start", "country").agg(F.max("aircraft").alias("aircraft"))
 
 
+def contact_summaries(records: DataFrame, gap_s: int = 1800) -> DataFrame:
+    """Per aircraft and span of ``gap_s`` seconds: its first and last sighting, and the newest record time.
+
+    Made for a stream of topic records in update mode. A silence longer than the gap
+    never fits between two sightings of one span, so nothing else need be kept, and
+    an aircraft that sends most of the records is split by time. Late records change
+    the summaries of their own span. ``last.flying`` is the reading in the air at the
+    last second that Silver would keep, NULL if there is none.
+    """
+    received = records.withColumnRenamed("timestamp", "received_at")
+    rows = messages_to_observations(received, keep=("received_at",))
+    known = F.col("aircraft_id").isNotNull() & F.col("observed_at").isNotNull()
+    flying = F.when(is_complete() & is_airborne(), F.struct("altitude_m", "speed_ms", "latitude", "longitude"))
+    # Records without an aircraft or a time still tell how late it is.
+    return rows.groupBy(
+        F.when(known, F.col("aircraft_id")).alias("aircraft_id"), F.when(known, F.floor(F.col("observed_at") / gap_s)).alias("span")
+    ).agg(
+        F.min("observed_at").alias("first_at"),
+        F.max(F.struct("observed_at", flying.alias("flying"))).alias("last"),
+        F.max("received_at").alias("received_at"),
+    )
+
+
+def lost_contact_alerts(summaries: DataFrame, gap_s: int = 1800) -> DataFrame:
+    """Aircraft last seen in the air that then sent nothing for more than ``gap_s`` seconds, and when they came back.
+
+    Takes all updates that ``contact_summaries`` gave so far, with the same gap. An
+    aircraft that is still silent has no ``back_at``; its silence is measured against
+    the newest record of the whole topic. An alert that a late record refutes is gone.
+    """
+    newest = summaries.agg(F.unix_seconds(F.max("received_at")).alias("now"))
+    spans = summaries.where("aircraft_id is not null").groupBy("aircraft_id", "span").agg(
+        F.min("first_at").alias("first_at"), F.max("last").alias("last")
+    )
+    following = F.lead("first_at").over(Window.partitionBy("aircraft_id").orderBy("span"))
+    ends = spans.withColumn("back_at", following).where("last.flying is not null").crossJoin(F.broadcast(newest))  # one row
+    return ends.where(F.coalesce("back_at", "now") - F.col("last.observed_at") > gap_s).select(
+        "aircraft_id",
+        F.col("last.observed_at").alias("last_seen_at"),
+        "back_at",
+        "last.flying.latitude",
+        "last.flying.longitude",
+        "last.flying.altitude_m",
+    )
+
+
 def spoilt_messages(records: DataFrame) -> DataFrame:
     """Topic records whose content an observation loses, with their original bytes.
 

@@ -114,17 +114,18 @@ def message_fields(message: Column, payload: Column) -> dict[str, Column]:
     return fields
 
 
-def messages_to_observations(records: DataFrame, value: str = "value") -> DataFrame:
+def messages_to_observations(records: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Observation rows from topic records: one per record.
 
     The payload is decoded as UTF-8 and parsed once against the fixed message
     schema; malformed payloads become rows of NULLs rather than errors. Only
-    the payload column is read, so record keys, offsets and times are pruned.
+    the payload column and those in ``keep`` are read, so other record keys,
+    offsets and times are pruned. Names in ``keep`` must not be those of message fields.
     The message passes through ``explode``, past which Spark pushes no filter: a
     later filter on its fields would otherwise parse it again for each of them.
     """
     payload = decode_payload(value)
-    parsed = records.select(payload.alias("_payload"), F.explode(F.array(parse_json(payload))).alias("message"))
+    parsed = records.select(*keep, payload.alias("_payload"), F.explode(F.array(parse_json(payload))).alias("message"))
     fields = message_fields(F.col("message"), F.col("_payload"))
-    flat = parsed.select(*[field.alias(wire) for wire, field in fields.items()])
-    return select_columns(flat, dict(MESSAGE_FIELDS))
+    flat = parsed.select(*keep, *[field.alias(wire) for wire, field in fields.items()])
+    return select_columns(flat, {name: name for name in keep} | dict(MESSAGE_FIELDS))

@@ -63,6 +63,7 @@ CASES = [
     (jf.topic_loss_audit, jf.TOPIC_LOSSES_SQL),
     (jf.bronze_freshness, jf.AIRCRAFT_LAG_SQL),
     (jf.flight_log, jf.FLIGHTS_SQL),
+    (jf.lost_contact_alerts, jf.SILENT_AIRCRAFT_SQL),
     (jf.publish_snapshot_stream, ji.DECODED_SNAPSHOTS_SQL),
     (jt.close_encounters, jt.NEAR_AIRCRAFT_SQL),
     (jt.position_at, jt.TENTH_MINUTE_POSITIONS_SQL),

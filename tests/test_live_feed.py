@@ -1,8 +1,9 @@
 """Live traffic counts over restarts, and topic records set aside because Bronze can't hold them in full."""
 
 import json
+from datetime import datetime, timezone
 
-from skytrail.operators.feed import live_traffic, newest_traffic, spoilt_messages
+from skytrail.operators.feed import contact_summaries, live_traffic, lost_contact_alerts, newest_traffic, spoilt_messages
 from skytrail.plans.ingest import replay_quarantine
 from skytrail.schema import TOPIC_RECORD_SCHEMA
 from skytrail.sources import bronze_scan, land_records, landed_topic_stream
@@ -95,3 +96,23 @@ def test_recovered_observations_reach_bronze_once(spark, scratch):
     assert later == [*found, ("t", 0, 99, *good)] and len(bronze) == 5
     left = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/quarantine").where("reading is null")
     assert {r.value and bytes(r.value) for r in left.collect()} == {v for v, reading in cases.items() if not reading} - {b'{"longitud":1.5}'}
+
+
+def test_alerts_rise_end_and_are_taken_back_while_the_topic_goes_on(spark, scratch):
+    def alerts(now, *values):
+        rows = [(None, bytearray(v), "t", 0, 0, datetime.fromtimestamp(now, timezone.utc), 0) for v in values]
+        land_records(spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA), f"{scratch}/topic")
+        summaries = contact_summaries(landed_topic_stream(spark, f"{scratch}/topic"))
+        micro_batch_run(stream_append(summaries, f"{scratch}/updates", f"{scratch}/ck", "available_now", output_mode="update"))
+        updates = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/updates")
+        return sorted((r.aircraft_id, r.last_seen_at, r.back_at, r.altitude_m) for r in lost_contact_alerts(updates).collect())
+
+    landed = _sighting("b", "Peru", 1100, altitude=0.0)
+    first = [_sighting("a", "Peru", 1000), _sighting("a", "Peru", 1000, altitude=950.0), _sighting("b", "Peru", 1000), landed]
+    assert alerts(2800, *first) == []
+    assert alerts(2801, b"plain text") == [("a", 1000, None, 950.0)]
+    assert alerts(9000, _sighting("a", "Peru", 5000)) == [("a", 1000, 5000, 950.0), ("a", 5000, None, 900.0)]
+    # Records that come late: one within the silence, one grounded, and a repeated one.
+    late = [_sighting("a", "Peru", 2800), _sighting("a", "Peru", 5001, altitude=0.0), _sighting("a", "Peru", 1000)]
+    assert alerts(9000, *late) == [("a", 2800, 5000, 900.0)]
+    assert alerts(9000, _sighting("a", "Peru", 3200)) == []
