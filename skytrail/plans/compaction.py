@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,32 @@ def _content(rows: DataFrame) -> tuple:
     return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first())
 
 
+@contextmanager
+def _one_task_per(spark: SparkSession, file_bytes: int) -> Iterator[None]:
+    """Have Spark give each task that scans files about ``file_bytes`` of them, however unequal they are.
+
+    Coalescing evens out the number of scan tasks, not their bytes: the large files of an
+    earlier compaction would all reach one task, and the small ones since the others. These
+    settings hold for the whole session; the earlier ones return afterwards.
+    """
+    wanted = {
+        "spark.sql.files.maxPartitionBytes": file_bytes,
+        "spark.sql.files.openCostInBytes": 0,
+        "spark.sql.files.minPartitionNum": 1,
+    }
+    earlier = {key: spark.conf.get(key, None) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def compact_bronze(spark: SparkSession, path: str, target: str, file_bytes: int = 512 * 2**20) -> Compaction:
     """Write the Bronze layer at ``path`` to the new folder ``target`` in files of about ``file_bytes``.
 
@@ -44,7 +71,7 @@ def compact_bronze(spark: SparkSession, path: str, target: str, file_bytes: int
     stream is marked there as written, so it is not repeated.
     """
     files = _files(spark, path)
-    before = files.agg(F.count("*").alias("files"), F.sum("length").alias("bytes")).first()
+    files_before = files.count()
     batches = files.select(
         F.regexp_extract("path", BATCH_FOLDER, 1).alias("stream"), F.regexp_extract("path", BATCH_FOLDER, 2).alias("batch")
     )
@@ -55,12 +82,12 @@ def compact_bronze(spark: SparkSession, path: str, target: str, file_bytes: int
             raise RuntimeError(f"{batch} in {path} was not written to its end; let its stream finish it first")
 
     rows = bronze_scan(spark, path)
-    merged = rows.coalesce(max(1, math.ceil((before.bytes or 0) / file_bytes)))
-    merged.write.mode("errorifexists").option("compression", LAYER_COMPRESSION).parquet(f"{target}/compacted")
+    with _one_task_per(spark, file_bytes):
+        rows.write.mode("errorifexists").option("compression", LAYER_COMPRESSION).parquet(f"{target}/compacted")
     content = _content(rows)
     if _content(bronze_scan(spark, f"{target}/compacted")) != content:
         raise RuntimeError(f"{target} does not hold the rows of {path}; keep the old layer")
-    result = Compaction(before.files, _files(spark, f"{target}/compacted").count(), content[0])
+    result = Compaction(files_before, _files(spark, f"{target}/compacted").count(), content[0])
     for batch in last:
         spark.createDataFrame([], OBSERVATION_SCHEMA).write.mode("errorifexists").parquet(f"{target}/{batch}")
     logging.getLogger("skytrail").info("%s: %d files, now %d in %s", path, *result[:2], target)
