@@ -150,7 +150,7 @@ def test_progress_is_logged(spark, scratch, caplog):
         with caplog.at_level(logging.INFO, logger="skytrail"):
             _run(spark, landing, f"{scratch}/bronze", f"{scratch}/ck")
             deadline = clock.time() + 10
-            while "3 rows" not in caplog.text and clock.time() < deadline:
+            while "batch 0: 3 rows" not in caplog.text and clock.time() < deadline:
                 clock.sleep(0.2)
         assert "batch 0: 3 rows" in caplog.text
     finally:
